@@ -43,5 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
     persisted to memory and disk, recomputable from lineage if an executor dies.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first so writing the checkpoint does not compute the plan a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint(eager=True)
+        df.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
