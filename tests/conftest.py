@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import math
 import os
@@ -51,6 +52,8 @@ def odd() -> str:
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
