@@ -126,7 +126,7 @@ def _partition_sums(moments: Callable, cols: Sequence[str], target: str, theta:
 
 
 def newton_fit(df: DataFrame, cols: Sequence[str], target: str, moments: Callable, theta0: np.ndarray,
-               max_iter: int = 100, tol: float = 1e-8) -> dict:
+               max_iter: int = 40, tol: float = 1e-8) -> dict:
     """Newton steps with step halving; every likelihood evaluation is one distributed pass."""
     d = df.select(*[F.col(c).cast("double") for c in cols], F.col(target).cast("double")).cache()
     k = len(theta0)
@@ -154,17 +154,26 @@ def newton_fit(df: DataFrame, cols: Sequence[str], target: str, moments: Callabl
             except np.linalg.LinAlgError:
                 step = np.linalg.lstsq(h, g, rcond=None)[0]
             t = 1.0
-            for _ in range(30):
+            accepted = False
+            for _ in range(12):
                 cand = theta + t * step
                 ll2, g2, h2, _ = evaluate(cand)
                 if ll2 is not None and math.isfinite(ll2) and ll2 >= ll - 1e-10 * abs(ll):
+                    accepted = True
                     break
                 t /= 2
+            if not accepted:
+                break
             theta, old = cand, ll
             ll, g, h = ll2, g2, h2
-            if np.max(np.abs(t * step)) < tol or abs(ll - old) < tol * (abs(old) + tol):
+            if np.max(np.abs(t * step)) < tol:
                 converged = True
                 break
+            # A likelihood that has stopped improving ends the search; the estimate is at (or running
+            # off towards) a boundary, so it is reported as not converged.
+            if abs(ll - old) < 1e-7 * (abs(old) + 1.0):
+                converged = bool(np.max(np.abs(g)) < 1e-4 * (abs(ll) + 1.0))
+                break
         cov = np.linalg.pinv(h)
         return {"theta": theta, "se": np.sqrt(np.clip(np.diag(cov), 0, None)), "loglik": ll, "n": n,
                 "iterations": it, "converged": converged}

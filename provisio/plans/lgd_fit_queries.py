@@ -48,11 +48,16 @@ def beta_lgd_fit(spark: SparkSession, base: str) -> DataFrame:
 
 def truncated_lgd_fit(spark: SparkSession, base: str) -> DataFrame:
     """Normal regression of LGD truncated to [0, 1] on LTV, raw credit score and months since default."""
+    # The score enters in hundreds for conditioning; its estimate is reported per raw point.
     d = _defaults(spark, base).where(F.col("credit_score").isNotNull()).select(
-        "ltv", F.col("credit_score").cast("double").alias("credit_score"), "months_since_default",
+        "ltv", (F.col("credit_score") / 100.0).alias("credit_score"), "months_since_default",
         F.col("lgd_target").alias("y"))
     terms = _present(d, TRUNC_TERMS)
     mean = d.agg(F.avg("y")).collect()[0][0] or 0.5
     theta0 = np.array([mean] + [0.0] * len(terms) + [np.log(0.2)])
-    fit = LF.newton_fit(d, terms, "y", LF.truncnorm_moments, theta0)
+    fit = LF.newton_fit(d, terms, "y", LF.truncnorm_moments, theta0, max_iter=20)
+    if "credit_score" in terms:
+        i = 1 + terms.index("credit_score")
+        fit["theta"][i] /= 100.0
+        fit["se"][i] /= 100.0
     return LF.coefficient_frame(spark, ["intercept", *terms, "log_sigma"], fit)

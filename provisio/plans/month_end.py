@@ -60,6 +60,20 @@ def fit_pd(md: DataFrame) -> logit.LogitFit:
     return logit.fit_logistic(train, list(PD.PD_PREDICTORS), "target_default", "weight")
 
 
+# Fitted models of this application, by source folder and run parameters: the fit is a handful
+# of coefficients, so jobs of one session that share inputs reuse it instead of refitting.
+_FITS: dict[tuple, logit.LogitFit] = {}
+
+
+def fitted_pd(spark: SparkSession, base: str, params: RunParams, md: DataFrame) -> logit.LogitFit:
+    """The PD model for ``base`` and ``params``, fitted once per application."""
+    key = (spark.sparkContext.applicationId, base, params.as_of, params.train_end, params.validate_end,
+           params.clamp_ltv, params.seed)
+    if key not in _FITS:
+        _FITS[key] = fit_pd(md)
+    return _FITS[key]
+
+
 def add_pd(md: DataFrame, fit: logit.LogitFit) -> DataFrame:
     """Fitted, calibrated 12-month PD, master-scale rating, term structure and lifetime PD."""
     scored = md.withColumn("xbeta", logit.linear_predictor(fit)).withColumn(
@@ -89,7 +103,7 @@ def ecl_frame(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS
     """Per-loan ECL at ``params.as_of``: every input column, PD, LGD, EAD, 12-month, lifetime,
     per-scenario and booked ECL.  ``fit`` reuses a fitted PD model (e.g. for earlier run dates)."""
     md = md if md is not None else modelling_table(spark, base, params)
-    fit = fit or fit_pd(md)
+    fit = fit or fitted_pd(spark, base, params, md)
     df = add_lgd(add_pd(md, fit))
     df = EC.exposure(df, params.mortgage_exposure)
     df = EC.project_exposure(df)
@@ -116,8 +130,9 @@ def ecl_history(spark: SparkSession, base: str, dates: list[dt.date],
                 params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """ECL results at several run dates, the PD model fitted once at the latest date and reused."""
     latest = max(dates)
-    md = modelling_table(spark, base, RunParams(**{**params.__dict__, "as_of": latest}))
-    fit = fit_pd(md)
+    latest_params = RunParams(**{**params.__dict__, "as_of": latest})
+    md = modelling_table(spark, base, latest_params)
+    fit = fitted_pd(spark, base, latest_params, md)
     out = None
     for d in sorted(dates):
         p = RunParams(**{**params.__dict__, "as_of": d})
