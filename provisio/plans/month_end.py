@@ -47,11 +47,20 @@ def loans_on_book(loans: DataFrame, as_of: dt.date) -> DataFrame:
     return loans.where(F.col("origination_date") < end_of_day_ntz(as_of))
 
 
+# Materialised modelling tables of this application, by source folder and run parameters.
+_TABLES: dict[tuple, DataFrame] = {}
+
+
 def modelling_table(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """The modelling table with scorecard points, materialised because every later step reads it."""
-    loans = loans_on_book(T.loans(spark, base), params.as_of)
-    md = FE.model_dataset(loans, T.payments(spark, base), params)
-    return materialize(PD.encode_scorecard(md))
+    """The modelling table with scorecard points, materialised once per application because every
+    later step of every job of the run reads it."""
+    key = (spark.sparkContext.applicationId, base, params.as_of, params.train_end, params.validate_end,
+           params.clamp_ltv, params.seed)
+    if key not in _TABLES:
+        loans = loans_on_book(T.loans(spark, base), params.as_of)
+        md = FE.model_dataset(loans, T.payments(spark, base), params)
+        _TABLES[key] = materialize(PD.encode_scorecard(md))
+    return _TABLES[key]
 
 
 def fit_pd(md: DataFrame) -> logit.LogitFit:
