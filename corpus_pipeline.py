@@ -61,10 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents table; intermediate tables go to the shared checkpoint folder."""
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    """Applies all stages to the documents table.
+
+    Intermediate tables go to the shared checkpoint folder, or to the warehouse where none is set.
+    """
+    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     docs, out = read_table(spark, folder, "documents"), f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{out}/{name}")
