@@ -142,10 +142,10 @@ def weighted_ecl(df: DataFrame, scenarios: DataFrame) -> DataFrame:
     ead = F.col("ead")
 
     def per(s):
-        pd12 = F.least(F.lit(1.0), F.col("pd_12m") * s["pd_factor"])
-        pdl = F.least(F.lit(1.0), F.col("pd_lifetime") * s["pd_factor"])
-        l12 = F.least(F.col("lgd_12m") * s["lgd_factor"], F.lit(0.99))
-        lll = F.least(F.col("lgd_lifetime") * s["lgd_factor"], F.lit(0.99))
+        pd12 = null_min(F.lit(1.0), F.col("pd_12m") * s["pd_factor"])
+        pdl = null_min(F.lit(1.0), F.col("pd_lifetime") * s["pd_factor"])
+        l12 = null_min(F.col("lgd_12m") * s["lgd_factor"], F.lit(0.99))
+        lll = null_min(F.col("lgd_lifetime") * s["lgd_factor"], F.lit(0.99))
         return F.struct(s["scenario"].alias("scenario"), s["weight"].alias("scenario_weight"),
                         pd12.alias("pd_12m"), pdl.alias("pd_lifetime"), l12.alias("lgd_12m"),
                         lll.alias("lgd_lifetime"), (pd12 * l12 * ead).alias("ecl_12m"),

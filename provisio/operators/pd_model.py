@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provisio.functions.exprs import below_ladder, clamp, ladder, nan_to_null, safe_div
+from provisio.functions.exprs import below_ladder, clamp, ladder, nan_to_null, null_min, safe_div
 from provisio.operators.ranking import midrank_groups
 
 # Master-scale rating upper bounds (inclusive) for ratings 1-19; above the last is 20.
@@ -33,10 +33,11 @@ def encode_scorecard(df: DataFrame) -> DataFrame:
     """Fixed scorecard points for score, worst DPD, LTV, payment burden, product and province.
 
     Reads ``score``, ``ltv``, ``income``, ``rate``, ``original_amount``,
-    ``product``, ``province_code`` and ``max_dpd`` (NULL as 0).
+    ``product``, ``province_code`` and ``max_dpd`` (NULL as 0).  Without income the burden is
+    NULL and scores in the highest band.
     """
     dpd = F.coalesce(F.col("max_dpd"), F.lit(0))
-    burden = F.col("original_amount") * F.col("rate") / F.col("income")
+    burden = safe_div(F.col("original_amount") * F.col("rate"), F.col("income"))
     p = F.col("product")
     prov = F.col("province_code")
     return df.withColumns({
@@ -44,7 +45,7 @@ def encode_scorecard(df: DataFrame) -> DataFrame:
         "s_score": below_ladder(F.col("score"), [600, 650, 700, 750], [-1.5, -0.8, -0.2, 0.3, 0.8]),
         "s_dpd": ladder([(dpd == 0, 0.5), (dpd <= 30, -0.3), (dpd <= 60, -1.2)], -2.5),
         "s_ltv": below_ladder(F.col("ltv"), [0.6, 0.8, 0.95], [0.4, 0.1, -0.4, -1.0], inclusive=True),
-        "s_burden": below_ladder(burden, [0.2, 0.4, 0.6], [0.3, -0.1, -0.5, -1.2], inclusive=True),
+        "s_burden": F.coalesce(below_ladder(burden, [0.2, 0.4, 0.6], [0.3, -0.1, -0.5, -1.2], inclusive=True), F.lit(-1.2)),
         "s_product": ladder([(p == "MORTGAGE", 0.2), (p == "AUTO_LOAN", 0.0), (p == "PERSONAL_LOAN", -0.3),
                              (p == "CREDIT_CARD", -0.5), (p == "HELOC", 0.1)], -0.2),
         "s_province": ladder([(prov.isin("AB", "SK"), -0.2), (prov == "QC", 0.1)], 0.0),
@@ -127,7 +128,7 @@ def lifetime_pd(df: DataFrame) -> DataFrame:
     within = F.element_at(F.col("cumulative_pd"), F.ceil(F.col("remaining_term")).cast("int"))
     beyond = F.lit(1.0) - F.pow(F.lit(1.0) - F.col("ttc_pd"), F.col("remaining_term"))
     return df.withColumn("remaining_term", t.cast("double")).withColumn(
-        "pd_lifetime", F.least(F.when(F.col("remaining_term") <= 5, within).otherwise(beyond), F.lit(0.9999)))
+        "pd_lifetime", null_min(F.when(F.col("remaining_term") <= 5, within).otherwise(beyond), F.lit(0.9999)))
 
 
 def pd_macro_factors(scenarios: DataFrame) -> DataFrame:

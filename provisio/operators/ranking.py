@@ -18,39 +18,27 @@ on it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of distinct values handled by one window task.
-ROWS_PER_RANGE = 500_000
-MAX_RANGES = 4096
-
-
-def _ranges_for(n_rows: int) -> int:
-    return int(min(MAX_RANGES, max(1, math.ceil(n_rows / ROWS_PER_RANGE))))
+# Ranges of values per group, each summed by its own task.
+RANGES = 64
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str, measures: Sequence[str],
-                   n_ranges: int | None = None) -> DataFrame:
+                   n_ranges: int = RANGES) -> DataFrame:
     """Add ``cum_<m>`` (inclusive running sum in ascending ``order_col``) and ``tot_<m>`` per group.
 
     ``df`` must hold one row per (``by``, ``order_col``); ``order_col`` is numeric and not NULL.
     """
     by = list(by)
-    if n_ranges is None:
-        n_ranges = _ranges_for(df.count())
     v = F.col(order_col)
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        edges = df.groupBy(*by).agg(F.percentile_approx(v, probs, 10_000).alias("_edges")) if by else \
-            df.agg(F.percentile_approx(v, probs, 10_000).alias("_edges"))
-        df = df.join(F.broadcast(edges), by, "inner") if by else df.crossJoin(F.broadcast(edges))
-        df = df.withColumn("_range", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
-    else:
-        df = df.withColumn("_range", F.lit(0))
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    edges = df.groupBy(*by).agg(F.percentile_approx(v, probs, 100 * n_ranges).alias("_edges"))
+    df = df.join(edges, by) if by else df.crossJoin(F.broadcast(edges))
+    df = df.withColumn("_range", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
 
     range_tot = df.groupBy(*by, "_range").agg(*[F.sum(m).alias(f"_rt_{m}") for m in measures])
     w_off = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

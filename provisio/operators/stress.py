@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provisio.functions.exprs import clamp, ladder, safe_div
+from provisio.functions.exprs import clamp, ladder, null_max, null_min, safe_div
 
 # Stress severity per scenario: (unemployment, GDP, house price, rate) shocks in percentage points.
 STRESS_SHOCKS = {
@@ -43,8 +43,8 @@ def stress_multipliers(scenarios: DataFrame) -> DataFrame:
     klgd = ladder([(s == k, v[1]) for k, v in STRESS_K.items()], None)
     return scenarios.select(
         "scenario",
-        F.least(F.lit(3.0), 1 + (F.col("unemployment_rate") - NEUTRAL_UNEMPLOYMENT) * kpd).alias("pd_mult"),
-        F.least(F.lit(2.0), 1 + F.abs(F.col("hpi_change_yoy")) / 100 * klgd).alias("lgd_mult"))
+        null_min(F.lit(3.0), 1 + (F.col("unemployment_rate") - NEUTRAL_UNEMPLOYMENT) * kpd).alias("pd_mult"),
+        null_min(F.lit(2.0), 1 + F.abs(F.col("hpi_change_yoy")) / 100 * klgd).alias("lgd_mult"))
 
 
 def shock_table(spark, multipliers: DataFrame) -> DataFrame:
@@ -81,13 +81,13 @@ def stress_loans(df: DataFrame, shocks: DataFrame) -> DataFrame:
                   1.0, 2.5)
     d = d.withColumns({"pd_multiplier": m_pd, "lgd_multiplier": m_lgd})
     cap = F.lit(0.999)
-    lgd_s = F.least(F.col("lgd_12m") * F.col("lgd_multiplier"), F.lit(0.95))
+    lgd_s = null_min(F.col("lgd_12m") * F.col("lgd_multiplier"), F.lit(0.95))
     lgd_s = F.when(F.col("scenario") == "severely_adverse",
-                   F.greatest(lgd_s, F.col("lgd_downturn_final"))).otherwise(lgd_s)
+                   null_max(lgd_s, F.col("lgd_downturn_final"))).otherwise(lgd_s)
     d = d.withColumns({
-        "stressed_pd_12m": F.least(F.col("pd_12m") * F.col("pd_multiplier"), cap),
-        "stressed_pd_lifetime": F.least(F.col("pd_lifetime") * F.col("pd_multiplier"), cap),
-        "stressed_marginal_pd": F.transform("marginal_pd", lambda m, i: F.least(
+        "stressed_pd_12m": null_min(F.col("pd_12m") * F.col("pd_multiplier"), cap),
+        "stressed_pd_lifetime": null_min(F.col("pd_lifetime") * F.col("pd_multiplier"), cap),
+        "stressed_marginal_pd": F.transform("marginal_pd", lambda m, i: null_min(
             m * F.col("pd_multiplier") * F.exp(-0.3 * i), cap)),
         "stressed_lgd": lgd_s,
     })
@@ -102,7 +102,7 @@ def stress_loans(df: DataFrame, shocks: DataFrame) -> DataFrame:
         return F.struct((acc["s"] * (1 - m)).alias("s"), (acc["t"] + term).alias("t"))
 
     five = F.aggregate(F.sequence(F.lit(1), F.lit(5)), init, step)["t"]
-    stressed = F.when(F.col("stage") == 1, twelve).otherwise(F.greatest(life, five))
+    stressed = F.when(F.col("stage") == 1, twelve).otherwise(null_max(life, five))
     d = d.withColumn("stressed_ecl", stressed)
     return d.withColumns({
         "ecl_impact": F.col("stressed_ecl") - F.col("ecl_amount"),

@@ -47,40 +47,46 @@ def loans_on_book(loans: DataFrame, as_of: dt.date) -> DataFrame:
     return loans.where(F.col("origination_date") < end_of_day_ntz(as_of))
 
 
-# Materialised modelling tables of this application, by source folder and run parameters.
-_TABLES: dict[tuple, DataFrame] = {}
+# The modelling table built last and its fitted model, with what they were built from.
+_LAST: dict[str, object] = {}
 
 
-def modelling_table(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """The modelling table with scorecard points, materialised once per application because every
-    later step of every job of the run reads it."""
-    key = (spark.sparkContext.applicationId, base, params.as_of, params.train_end, params.validate_end,
-           params.clamp_ltv, params.seed)
-    if key not in _TABLES:
-        loans = loans_on_book(T.loans(spark, base), params.as_of)
-        md = FE.model_dataset(loans, T.payments(spark, base), params)
-        _TABLES[key] = materialize(PD.encode_scorecard(md))
-    return _TABLES[key]
+def _source_files(spark: SparkSession, base: str) -> list[tuple]:
+    """Path, size and modification time of the files behind the loan and payment tables."""
+    paths = [f"{base.rstrip('/')}/{name}.parquet" for name in ("loan_book", "payment_history")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return sorted(map(tuple, files.collect()))
 
 
-def fit_pd(md: DataFrame) -> logit.LogitFit:
-    """Weighted logit of the default target on the scorecard points, mob and recent delinquency, on TRAIN."""
-    train = md.where(F.col("sample") == "TRAIN")
-    return logit.fit_logistic(train, list(PD.PD_PREDICTORS), "target_default", "weight")
+def build_table(spark: SparkSession, base: str, params: RunParams) -> DataFrame:
+    """Loans on the book with their features and scorecard points, materialised."""
+    loans = loans_on_book(T.loans(spark, base), params.as_of)
+    return materialize(PD.encode_scorecard(FE.model_dataset(loans, T.payments(spark, base), params)))
 
 
-# Fitted models of this application, by source folder and run parameters: the fit is a handful
-# of coefficients, so jobs of one session that share inputs reuse it instead of refitting.
-_FITS: dict[tuple, logit.LogitFit] = {}
+def modelling_table(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """The modelling table with scorecard points, materialised because the fit and the scoring both read it.
 
+    The next call gets the same table if parameters and source files are unchanged; otherwise the old one is released.
+    """
+    key = (spark.sparkContext.applicationId, repr(params), _source_files(spark, base))
+    if _LAST.get("key") != key:
+        if "table" in _LAST and _LAST["key"][0] == key[0]:
+            _LAST["table"].unpersist()
+        _LAST.clear()
+        _LAST.update(key=key, table=build_table(spark, base, params))
+    return _LAST["table"]
 
-def fitted_pd(spark: SparkSession, base: str, params: RunParams, md: DataFrame) -> logit.LogitFit:
-    """The PD model for ``base`` and ``params``, fitted once per application."""
-    key = (spark.sparkContext.applicationId, base, params.as_of, params.train_end, params.validate_end,
-           params.clamp_ltv, params.seed)
-    if key not in _FITS:
-        _FITS[key] = fit_pd(md)
-    return _FITS[key]
+
+def fit_pd(md: DataFrame) -> logit.LogitFit:
+    """Weighted logit of the default target on the scorecard points, mob and recent delinquency, on TRAIN."""
+    if _LAST.get("table") is md and "fit" in _LAST:
+        return _LAST["fit"]
+    train = md.where(F.col("sample") == "TRAIN")
+    fit = logit.fit_logistic(train, list(PD.PD_PREDICTORS), "target_default", "weight")
+    if _LAST.get("table") is md:
+        _LAST["fit"] = fit
+    return fit
 
 
 def add_pd(md: DataFrame, fit: logit.LogitFit) -> DataFrame:
@@ -112,7 +118,7 @@ def ecl_frame(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS
     """Per-loan ECL at ``params.as_of``: every input column, PD, LGD, EAD, 12-month, lifetime,
     per-scenario and booked ECL.  ``fit`` reuses a fitted PD model (e.g. for earlier run dates)."""
     md = md if md is not None else modelling_table(spark, base, params)
-    fit = fit or fitted_pd(spark, base, params, md)
+    fit = fit or fit_pd(md)
     df = add_lgd(add_pd(md, fit))
     df = EC.exposure(df, params.mortgage_exposure)
     df = EC.project_exposure(df)
@@ -141,11 +147,12 @@ def ecl_history(spark: SparkSession, base: str, dates: list[dt.date],
     latest = max(dates)
     latest_params = RunParams(**{**params.__dict__, "as_of": latest})
     md = modelling_table(spark, base, latest_params)
-    fit = fitted_pd(spark, base, latest_params, md)
+    fit = fit_pd(md)
     out = None
     for d in sorted(dates):
         p = RunParams(**{**params.__dict__, "as_of": d})
-        r = ecl_results(ecl_frame(spark, base, p, fit, md if d == latest else None))
+        table = md if d == latest else build_table(spark, base, p)
+        r = ecl_results(ecl_frame(spark, base, p, fit, table))
         out = r if out is None else out.unionByName(r)
     return out
 

@@ -15,14 +15,13 @@ from provisio.operators import logit
 from provisio.operators import pd_model as PD
 from provisio.operators.ranking import class_curve, midrank_groups
 from provisio.operators.scenarios import weight_scenarios
-from provisio.params import DEFAULT_PARAMS
 from provisio.plans import month_end as ME
 from provisio.sources import tables as T
 
 
 def pd_logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     """Estimates, standard errors and Wald tests of the weighted PD logit on TRAIN."""
-    return logit.coefficient_table(spark, ME.fitted_pd(spark, base, DEFAULT_PARAMS, ME.modelling_table(spark, base)))
+    return logit.coefficient_table(spark, ME.fit_pd(ME.modelling_table(spark, base)))
 
 
 def stepwise_selection(spark: SparkSession, base: str) -> DataFrame:
@@ -39,7 +38,7 @@ def stepwise_selection(spark: SparkSession, base: str) -> DataFrame:
 
 def _scored_train(spark, base):
     md = ME.modelling_table(spark, base)
-    fit = ME.fitted_pd(spark, base, DEFAULT_PARAMS, md)
+    fit = ME.fit_pd(md)
     train = md.where(F.col("sample") == "TRAIN").withColumn("p", logit.probability(fit))
     return fit, train
 
@@ -88,7 +87,7 @@ def pd_calibration(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     """Calibration factor (TRAIN observed over predicted default) and, per score bin of the
     calibrated PD, loans, defaults, actual and predicted rates."""
     md = ME.modelling_table(spark, base)
-    df = ME.add_pd(md, ME.fitted_pd(spark, base, DEFAULT_PARAMS, md))
+    df = ME.add_pd(md, ME.fit_pd(md))
     table = PD.calibration_table(df, "pd_12m", "target_default", bins)
     factor = df.agg(F.first("calibration_factor").alias("calibration_factor"))
     return table.crossJoin(factor)
@@ -98,7 +97,7 @@ def pd_model_run(spark: SparkSession, base: str) -> DataFrame:
     """Per loan and scenario: fitted and calibrated PD, master-scale rating, term structure and the
     scenario's 12-month and lifetime PD (scaled by its combined macro factor, capped at 1)."""
     md = ME.modelling_table(spark, base)
-    df = ME.add_pd(md, ME.fitted_pd(spark, base, DEFAULT_PARAMS, md))
+    df = ME.add_pd(md, ME.fit_pd(md))
     factors = PD.pd_macro_factors(weight_scenarios(T.read_table(spark, base, "scenario_feed")))
     s = PD.scenario_pd(df, factors, "pd_12m", "pd_lifetime")
     return s.select("loan_id", "scenario", "sample", "pd_raw", F.col("pd_12m").alias("pd_12m_base"), "rating",

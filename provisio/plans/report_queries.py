@@ -29,7 +29,7 @@ def ecl_by_segment(spark: SparkSession, base: str) -> DataFrame:
     g = _frame(spark, base).groupBy("risk_segment", "product").agg(
         F.count(F.lit(1)).alias("n_loans"), F.sum("ead").alias("exposure"), F.sum("ecl_amount").alias("ecl"),
         F.avg("pd_12m").alias("mean_pd"), F.avg("lgd_12m").alias("mean_lgd"))
-    return g.withColumn("coverage", safe_div(F.col("ecl"), F.col("exposure")))
+    return g.withColumn("coverage", safe_div(F.col("ecl"), F.col("exposure"))).orderBy(F.desc("ecl"))
 
 
 def ecl_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -4,8 +4,8 @@ WITH f AS (
     row_number() OVER (PARTITION BY lower(trim(scenario_name)) ORDER BY published_at DESC) AS rn
   FROM scenario_feed WHERE lower(trim(scenario_name)) IN ('baseline', 'adverse', 'severely_adverse'))
 SELECT scenario,
-  least(3.0, 1 + (u - 6.7) * CASE scenario WHEN 'baseline' THEN 0.0 WHEN 'adverse' THEN 0.10 ELSE 0.15 END)::DOUBLE
+  CASE WHEN u IS NOT NULL THEN least(3.0, 1 + (u - 6.7) * CASE scenario WHEN 'baseline' THEN 0.0 WHEN 'adverse' THEN 0.10 ELSE 0.15 END) END::DOUBLE
     AS pd_mult,
-  least(2.0, 1 + abs(h) / 100 * CASE scenario WHEN 'baseline' THEN 0.0 WHEN 'adverse' THEN 0.5 ELSE 0.7 END)::DOUBLE
+  CASE WHEN h IS NOT NULL THEN least(2.0, 1 + abs(h) / 100 * CASE scenario WHEN 'baseline' THEN 0.0 WHEN 'adverse' THEN 0.5 ELSE 0.7 END) END::DOUBLE
     AS lgd_mult
 FROM f WHERE rn = 1
