@@ -222,9 +222,12 @@ def main_text(page: str | None, odds: dict[str, float], steps: list[list[float]]
 
 
 def train_page_model(pages: DataFrame, html_col: str = "html") -> tuple[dict[str, float], list[list[float]]]:
-    """Fits on at most TRAINING_PAGES pages, the same ones in every run."""
-    chosen = pages.where(F.col(html_col).isNotNull()).select(F.xxhash64(html_col).alias("place"), html_col)
-    return fit_page_model([r[1] for r in chosen.orderBy("place", html_col).limit(TRAINING_PAGES).collect()])
+    """Fits on at most TRAINING_PAGES different pages, the same ones in every run; they are chosen by hash alone, so only
+    their own text reaches the driver."""
+    hashed = pages.where(F.col(html_col).isNotNull()).select(F.xxhash64(html_col).alias("place"), F.col(html_col).alias("page"))
+    chosen = hashed.select("place").distinct().orderBy("place").limit(TRAINING_PAGES)
+    rows = hashed.join(F.broadcast(chosen), "place").groupBy("place").agg(F.min("page").alias("page")).collect()
+    return fit_page_model([r["page"] for r in sorted(rows, key=lambda r: r["place"])])
 
 
 def extract_main_text(page: Column, model: tuple[dict[str, float], list[list[float]]]) -> Column:
