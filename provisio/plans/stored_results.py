@@ -7,12 +7,13 @@ skipped unless a report says otherwise.
 from __future__ import annotations
 
 import datetime as dt
-import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from provisio.functions.codes import clean_product
 from provisio.functions.exprs import below_ladder, nan_to_null, safe_div
+from provisio.operators import features as FE
 from provisio.sources import sinks
 from provisio.sources import tables as T
 
@@ -41,17 +42,12 @@ def _without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in AMOUNTS})
 
 
-def _store(spark: SparkSession, base: str, name: str) -> str:
-    """Folder of a stored table in the warehouse, one per source folder."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/provisio-{zlib.crc32(base.encode()):08x}/{name}"
-
-
 def ecl_results_publish(spark: SparkSession, base: str) -> DataFrame:
     """The result store after publishing every run: one row per loan and date.
 
     A date's partition is replaced as a whole, so publishing a rerun leaves the other dates as they are.
     """
-    results, store = _results(spark, base), _store(spark, base, "ecl_results")
+    results, store = _results(spark, base), f"{sinks.store_folder(spark, base)}/ecl_results"
     sinks.replace_snapshot(latest_runs(results).select(results.columns), store, "calculation_date")
     return spark.read.schema(results.schema).parquet(store).select(results.columns)
 
@@ -70,7 +66,7 @@ def monthly_report(spark: SparkSession, base: str, report_date: dt.date = AS_OF)
     report = monthly_summary(_results(spark, base), report_date)
     record = report.select(F.lit(report_date).alias("monitoring_date"), F.lit("MONTHLY_ECL").alias("metric_name"),
                            F.col("ecl").alias("metric_value"), "product_type", "stage")
-    sinks.append_batch(record, _store(spark, base, "metrics_log"), f"monthly-ecl-{report_date:%Y-%m}")
+    sinks.append_batch(record, f"{sinks.store_folder(spark, base)}/metrics_log", f"monthly-ecl-{report_date:%Y-%m}")
     return report
 
 
@@ -142,3 +138,50 @@ def pd_backtest(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataF
         F.count("*").alias("loan_count"), F.avg("pd_12m").alias("avg_predicted_pd"), F.avg("defaulted").alias("actual_default_rate"))
     error = F.col("avg_predicted_pd") - F.col("actual_default_rate")
     return found.withColumns({"prediction_error": error, "absolute_error": F.abs(error)})
+
+
+def ecl_by_product(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Loans, ledger balance, mean PD and LGD, and ECL of the latest run with its coverage of the balance, by product."""
+    loans, results = T.loans(spark, base), _results(spark, base)
+    balances = FE.ledger_balance(loans, FE.payment_aggregate(T.payments(spark, base), as_of), as_of)
+    run = results.agg(F.max(F.struct("calculation_date", "calculated_at")).alias("run")).select("run.*")
+    booked = results.join(F.broadcast(run), run.columns).dropDuplicates(["loan_id"]).select("loan_id", *AMOUNTS)
+    rows = loans.select("loan_id", clean_product("product_type").alias("product")).join(
+        balances.select("loan_id", nan_to_null("current_balance").alias("balance")), "loan_id").join(
+        _without_nan(booked), "loan_id", "left")
+    balance = F.sum("balance")
+    return rows.groupBy("product").agg(
+        F.count("*").alias("loan_count"), balance.alias("total_exposure"), F.avg("pd_12m").alias("avg_pd_12m"),
+        F.avg("lgd").alias("avg_lgd"), F.sum("ecl_12m").alias("total_ecl_12m"), F.sum("ecl_lifetime").alias("total_ecl_lifetime"),
+        safe_div(F.sum("ecl_12m"), balance).alias("ecl_coverage_12m"),
+        safe_div(F.sum("ecl_lifetime"), balance).alias("ecl_coverage_lifetime"))
+
+
+def _stage(payment: Column, in_time: Column, since: Column) -> Column:
+    """Ledger stage of a loan from those of its payments (date, DPD) that are ``in_time``."""
+    latest = F.coalesce(F.max(F.when(in_time, payment))["days_past_due"], F.lit(0))
+    worst = F.coalesce(F.max(F.when(in_time & (payment["payment_date"] >= since), payment["days_past_due"])), F.lit(0))
+    return F.when(F.greatest(latest, worst) >= 90, 3).when(latest >= 30, 2).otherwise(1)
+
+
+def stage_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Loans whose stage at a past run changes once payments that were loaded after the run are counted.
+
+    Only a loan with such a late payment can change, so the stages are found for these loans and runs alone.  The runs (one
+    a calculation date) travel as one array, and each payment is compared with them in place.
+    """
+    results, payments = _results(spark, base), T.payments(spark, base).select(
+        "payment_id", "loan_id", "payment_date", "days_past_due", "loaded_at").dropDuplicates(["payment_id"])
+    last = results.groupBy("calculation_date").agg(F.max("calculated_at").alias("calculated_at"))
+    day_end = lambda day: F.date_add(day, 1).cast("timestamp_ntz")
+    runs = last.agg(F.collect_list(F.struct("calculation_date", "calculated_at")).alias("runs"))
+    missed = F.filter("runs", lambda r: (F.col("payment_date") < day_end(r["calculation_date"])) & (F.col("loaded_at") > r["calculated_at"]))
+    late = payments.crossJoin(F.broadcast(runs)).select("loan_id", F.inline(missed)).distinct()
+    late = late.join(results, ["loan_id", "calculation_date", "calculated_at"], "left_semi")
+    counted = payments.join(late, "loan_id").where(F.col("payment_date") < day_end(F.col("calculation_date")))
+    payment, in_time = F.struct("payment_date", "days_past_due"), F.col("loaded_at") <= F.col("calculated_at")
+    since = F.add_months("calculation_date", -12).cast("timestamp_ntz")
+    stages = counted.groupBy("calculation_date", "loan_id").agg(
+        _stage(payment, in_time, since).alias("stage_at_run"), _stage(payment, F.lit(True), since).alias("stage_now"),
+        F.count_if(~in_time).alias("n_late"))
+    return stages.where("stage_at_run <> stage_now")

@@ -20,6 +20,15 @@ LOAN_COLUMNS = (
 PAYMENT_COLUMNS = (
     "payment_id", "loan_id", "payment_date", "scheduled_amount", "actual_amount", "days_past_due", "loaded_at",
 )
+LOAN_SCHEMA = (
+    "loan_id string, customer_id string, origination_date timestamp_ntz, product_type string, province string, "
+    "original_amount double, interest_rate double, credit_score int, annual_income double, loan_to_value double, "
+    "default_flag int, created_at timestamp, updated_at timestamp"
+)
+PAYMENT_SCHEMA = (
+    "payment_id bigint, loan_id string, payment_date timestamp_ntz, scheduled_amount double, actual_amount double, "
+    "days_past_due int, loaded_at timestamp"
+)
 MACRO_MEASURES = (
     "cpi", "inflation_yoy", "unemployment_rate", "employment_rate", "gdp_ontario", "gdp_growth_yoy",
     "policy_rate", "prime_rate", "mortgage_5y_rate", "prime_policy_spread", "mortgage_prime_spread",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provisio.operators import ranking, stress
 from provisio.plans import stored_results as S
-from provisio.sources import raw_macro
+from provisio.sources import raw_macro, sinks
 
 D1, D2, D3 = dt.date(2024, 6, 30), dt.date(2025, 5, 31), dt.date(2025, 6, 30)
 SCHEMA = ("loan_id string, calculation_date date, product_type string, stage int, exposure_amount double, pd_12m double, "
@@ -40,7 +40,7 @@ def test_monthly_report_logs_each_row_once(spark, folder):
         found = {r.stage: r for r in S.monthly_report(spark, folder).collect()}
     assert {s: (r.account_count, r.exposure, r.ecl) for s, r in found.items()} == {1: (1, 100.0, 1.0), 2: (1, 100.0, 3.0), 3: (1, 300.0, None)}
     assert found[3].avg_pd is None and found[1].report_month == "2025-06"
-    assert spark.read.parquet(S._store(spark, folder, "metrics_log")).count() == 3
+    assert spark.read.parquet(f"{sinks.store_folder(spark, folder)}/metrics_log").count() == 3
 
 
 def test_trends(spark, folder):
