@@ -218,10 +218,21 @@ def probability(fit: LogitFit) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_predictor(fit)))
 
 
+def _weakest_term(d: DataFrame, selected: Sequence[str]) -> tuple[float, str] | None:
+    """The term with the smallest Wald statistic; None where the information matrix has no inverse."""
+    names = [INTERCEPT, *selected]
+    beta, m, _, _, _ = _fit_sums(d, names, 50, 1e-9)
+    try:
+        variance = np.diag(np.linalg.inv(m["h"]))
+    except np.linalg.LinAlgError:
+        return None
+    return min((b * b / v if v > 0 else float("inf"), n) for b, v, n in zip(beta[1:], variance[1:], selected))
+
+
 def stepwise(df: DataFrame, candidates: Sequence[str], label: str, weight: str | None = None,
-             enter: float = 0.05, stay: float = 0.05, max_steps: int | None = None) -> tuple[list[dict], list[str]]:
+             enter: float = 0.05, stay: float = 0.05) -> tuple[list[dict], list[str]]:
     """Stepwise selection: enter the best candidate by score test (p < ``enter``), then remove the
-    worst term by Wald test (p >= ``stay``), until no change.
+    worst term by Wald test (p >= ``stay``) until all that remain pass, and so on until no change.
 
     Returns the step log (step, action, variable, chi-square, p-value) and the
     selected variables.  A set of variables seen before stops the search.
@@ -231,10 +242,9 @@ def stepwise(df: DataFrame, candidates: Sequence[str], label: str, weight: str |
         selected: list[str] = []
         seen = {()}
         log: list[dict] = []
-        max_steps = max_steps or 2 * len(candidates) + 2
         step = 0
         beta = np.zeros(1)
-        while step < max_steps:
+        while True:
             names = [INTERCEPT, *selected]
             beta, m, _, _, _ = _fit_sums(d, names, 50, 1e-9)
             rest = [c for c in candidates if c not in selected]
@@ -264,15 +274,7 @@ def stepwise(df: DataFrame, candidates: Sequence[str], label: str, weight: str |
             selected.append(best[0])
             log.append({"step": step, "action": "ENTER", "variable": best[0], "chi_square": float(best[1]),
                         "p_value": chi2_1_sf(best[1])})
-            names = [INTERCEPT, *selected]
-            beta, m, _, _, _ = _fit_sums(d, names, 50, 1e-9)
-            try:
-                se = np.sqrt(np.clip(np.diag(np.linalg.inv(m["h"])), 0.0, None))
-            except np.linalg.LinAlgError:
-                break
-            walds = [((beta[i] / se[i]) ** 2 if se[i] > 0 else float("inf"), names[i]) for i in range(1, len(names))]
-            worst = min(walds) if walds else None
-            if worst is not None and chi2_1_sf(worst[0]) >= stay:
+            while selected and (worst := _weakest_term(d, selected)) and chi2_1_sf(worst[0]) >= stay:
                 step += 1
                 selected.remove(worst[1])
                 log.append({"step": step, "action": "REMOVE", "variable": worst[1], "chi_square": float(worst[0]),
