@@ -129,35 +129,3 @@ def ks_q(x: float) -> float:
         if abs(term) < 1e-16:
             break
     return min(1.0, max(0.0, s))
-
-
-def digamma(x):
-    """Digamma for NumPy arrays or floats (recurrence then asymptotic series)."""
-    import numpy as np
-
-    x = np.asarray(x, dtype=float)
-    res = np.zeros_like(x)
-    y = x.copy()
-    for _ in range(6):
-        small = y < 6
-        res = np.where(small, res - 1.0 / np.where(small, y, 1.0), res)
-        y = np.where(small, y + 1, y)
-    f = 1.0 / (y * y)
-    res += np.log(y) - 0.5 / y - f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
-    return res
-
-
-def trigamma(x):
-    """Trigamma for NumPy arrays or floats."""
-    import numpy as np
-
-    x = np.asarray(x, dtype=float)
-    res = np.zeros_like(x)
-    y = x.copy()
-    for _ in range(6):
-        small = y < 6
-        res = np.where(small, res + 1.0 / np.where(small, y * y, 1.0), res)
-        y = np.where(small, y + 1, y)
-    f = 1.0 / (y * y)
-    res += 1.0 / y + f / 2 + (1.0 / y) * f * (1 / 6 - f * (1 / 30 - f * (1 / 42 - f / 30)))
-    return res

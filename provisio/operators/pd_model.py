@@ -52,21 +52,6 @@ def encode_scorecard(df: DataFrame) -> DataFrame:
     })
 
 
-def linear_predictor(coefficients: dict[str, float], intercept: float) -> Column:
-    """Linear predictor from a coefficient map; a missing or NULL coefficient counts as 0."""
-    eta = F.lit(float(intercept))
-    for name, b in coefficients.items():
-        if b is not None:
-            eta = eta + F.lit(float(b)) * F.col(name).cast("double")
-    return eta
-
-
-def score(df: DataFrame, coefficients: dict[str, float], intercept: float, out: str = "pd_raw") -> DataFrame:
-    """Logistic score: linear predictor ``xbeta`` and probability ``out``."""
-    return df.withColumn("xbeta", linear_predictor(coefficients, intercept)).withColumn(
-        out, F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("xbeta"))))
-
-
 def calibrate(df: DataFrame, pd_col: str = "pd_raw", target: str = "target_default",
               sample_col: str = "sample", out: str = "pd_12m") -> DataFrame:
     """Scale PDs by the unweighted TRAIN ratio mean(target) / mean(pd); clamp to [.0001, .9999].

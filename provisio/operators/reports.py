@@ -158,12 +158,10 @@ def key_risk_indicators(history: DataFrame) -> DataFrame:
         "n_products", safe_div(F.col("_sd"), F.col("_mu")).alias("ecl_cv"))
 
 
-def vintage_analysis(ecl: DataFrame, max_mob: int = 60) -> DataFrame:
-    """By origination quarter, product and months on book (up to ``max_mob``): loans, amounts,
-    exposure, ECL, mean PD, stage 3 rate and coverage."""
+def vintage_analysis(ecl: DataFrame) -> DataFrame:
+    """By origination quarter, product and months on book: loans, amounts, exposure, ECL, mean PD, stage 3 rate and coverage."""
     q = F.concat(F.year("orig_date").cast("string"), F.lit("-Q"), F.quarter("orig_date").cast("string"))
-    d = ecl.where(F.col("mob") <= max_mob)
-    g = d.groupBy(q.alias("vintage_quarter"), "product", "mob").agg(
+    g = ecl.groupBy(q.alias("vintage_quarter"), "product", "mob").agg(
         F.count(F.lit(1)).alias("n_loans"), F.sum("original_amount").alias("original_amount"),
         F.sum("ead").alias("exposure"), F.sum("ecl_amount").alias("ecl_amount"),
         F.avg("pd_12m").alias("mean_pd"), F.avg((F.col("stage") == 3).cast("double")).alias("stage3_rate"))

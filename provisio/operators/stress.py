@@ -121,27 +121,21 @@ def stress_summary(stressed: DataFrame) -> DataFrame:
     return g.withColumn("stressed_coverage", safe_div(F.col("ecl_stressed"), F.col("exposure")))
 
 
-def capital_impact(stressed: DataFrame, capital_rate: float = 0.08) -> DataFrame:
-    """Per scenario: extra provisions over booked ECL, as a percent of exposure, and capital at 8%."""
-    g = stressed.groupBy("scenario").agg(
-        F.count(F.lit(1)).alias("n_loans"), F.sum("ead").alias("exposure"),
-        F.sum("ecl_amount").alias("ecl_booked"), F.sum("stressed_ecl").alias("ecl_stressed"))
+def capital_impact(summary: DataFrame, capital_rate: float = 0.08) -> DataFrame:
+    """Per scenario of a stress summary: extra provisions over booked ECL, as a percent of exposure, and capital at 8%."""
+    g = summary.groupBy("scenario").agg(*(F.sum(c).alias(c) for c in ("n_loans", "exposure", "ecl_booked", "ecl_stressed")))
     extra = F.col("ecl_stressed") - F.col("ecl_booked")
-    return g.select("scenario", "n_loans", "exposure", "ecl_booked", "ecl_stressed",
-                    extra.alias("additional_provisions"),
+    return g.select("*", extra.alias("additional_provisions"),
                     (safe_div(extra, F.col("exposure")) * 100).alias("additional_provisions_pct"),
                     (capital_rate * F.col("ecl_stressed")).alias("capital_on_stressed_ecl"),
                     (capital_rate * extra).alias("capital_on_additional_ecl"))
 
 
-def stage_mix(stressed: DataFrame) -> DataFrame:
-    """Share of exposure in each stage per scenario (loans are not restaged)."""
-    st = F.col("stage")
-    g = stressed.groupBy("scenario").agg(
-        F.sum("ead").alias("exposure"),
-        *[F.sum(F.when(st == s, F.col("ead")).otherwise(0.0)).alias(f"_e{s}") for s in (1, 2, 3)])
-    return g.select("scenario", "exposure",
-                    *[safe_div(F.col(f"_e{s}"), F.col("exposure")).alias(f"stage{s}_share") for s in (1, 2, 3)])
+def stage_mix(summary: DataFrame) -> DataFrame:
+    """Share of exposure in each stage per scenario of a stress summary (loans are not restaged)."""
+    exposure = F.sum("exposure")
+    share = lambda stage: safe_div(F.coalesce(F.sum(F.when(F.col("stage") == stage, F.col("exposure"))), F.lit(0.0)), exposure)
+    return summary.groupBy("scenario").agg(exposure.alias("exposure"), *(share(s).alias(f"stage{s}_share") for s in (1, 2, 3)))
 
 
 def sensitivity_grid(df: DataFrame) -> DataFrame:

@@ -319,8 +319,8 @@ def build_scenarios(panel: DataFrame, months: int = 12, shocks: dict | None = No
     return out
 
 
-def monthly_panel(long: DataFrame) -> DataFrame:
-    """Wide national panel from long ``(measure, obs_date, value)`` rows.
+def monthly_panel(long: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Wide national panel of ``measures`` from long ``(measure, obs_date, value)`` rows.
 
     Each measure takes its month mean at the month end; an annual measure
     dated 1 January is carried to each later month end by the forward fill.  The calendar
@@ -332,7 +332,6 @@ def monthly_panel(long: DataFrame) -> DataFrame:
     monthly = long.groupBy("measure", F.last_day("obs_date").alias("month_end")).agg(F.avg("value").alias("value"))
     span = monthly.agg(F.min("month_end").alias("a"), F.max("month_end").alias("b"))
     cal = span.select(F.explode(month_ends_between(F.col("a"), F.col("b"))).alias("month_end"))
-    measures = [r[0] for r in long.select("measure").distinct().collect()]
     wide = monthly.groupBy("month_end").pivot("measure", sorted(measures)).agg(F.first("value"))
     p = cal.join(wide, "month_end", "left")
     w = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
@@ -363,13 +362,6 @@ def monthly_panel(long: DataFrame) -> DataFrame:
     return p
 
 
-def cut_panel(panel: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The panel's month ends within [start, end], with the risk indicators computed on that range."""
-    p = panel.where((F.col("month_end") >= F.last_day(date_lit(start))) & (F.col("month_end") <= date_lit(end)))
-    p = risk_indicators(p)
-    return p.select("month_end", *PANEL_MEASURES)
-
-
 # National series of the long macro table used to match loans to macro conditions.
 NATIONAL_SERIES = {"UNEMPLOYMENT_RATE": "unemployment_rate", "GDP": "gdp_ontario", "POLICY_RATE": "policy_rate",
                    "PRIME_RATE": "prime_rate", "MORTGAGE_5Y": "mortgage_5y_rate", "HPI": "hpi", "CPI": "cpi",
@@ -381,7 +373,7 @@ def national_panel(cur: DataFrame, geo: str = "CA") -> DataFrame:
     c = cur.where((F.col("geo") == geo) & F.col("series_code").isin(*NATIONAL_SERIES))
     m = F.create_map(*[x for k, v in NATIONAL_SERIES.items() for x in (F.lit(k), F.lit(v))])
     long = c.select(m[F.col("series_code")].alias("measure"), "obs_date", "value")
-    return risk_indicators(monthly_panel(long))
+    return risk_indicators(monthly_panel(long, sorted(NATIONAL_SERIES.values())))
 
 
 MATCHED = ("unemployment_rate", "gdp_growth_yoy", "policy_rate", "hpi_change_yoy", "credit_conditions")

@@ -39,8 +39,6 @@ class RunParams:
     # Lifetime ECL survival weighting: 'as_written' applies survival on top of
     # marginal PDs that already include it; 'once' applies it once.
     survival: str = "as_written"
-    # LGD segmentation: 'all' segments every loan, 'defaults_only' only defaults.
-    lgd_segments: str = "all"
     # Clamp LTV to [0, 1] during cleaning.
     clamp_ltv: bool = True
     # Seed of the hash-based uniform number attached to each loan.

@@ -16,7 +16,9 @@ from provisio.operators import monitoring as MO
 from provisio.operators.ranking import auc_from_curve, class_curve
 from provisio.params import DEFAULT_PARAMS
 from provisio.plans import month_end as ME
+from provisio.plans.monitoring_queries import characteristic_stability, vintage_backtest
 from provisio.session import materialize
+from provisio.sources import sinks
 from provisio.sources import tables as T
 
 CHAMPION = "PD_SCORECARD"
@@ -74,14 +76,20 @@ def model_monitoring_run(spark: SparkSession, base: str) -> DataFrame:
     moving averages and the drift level and verdict of the combined history.
 
     Returns the history rows with the new month included; ``is_current`` marks
-    the rows computed by this run.
+    the rows computed by this run.  The record, the stability of the inputs, the
+    comparison of both models and the back-test by vintage are stored for the
+    month; a rerun replaces them.
     """
     pop = materialize(scored_population(spark, base))
-    challenger = T.current_scores(T.read_table(spark, base, "challenger_scores")).agg(
-        F.max("model_name").alias("m")).collect()[0]["m"] or "CHALLENGER"
+    challenger = T.read_table(spark, base, "challenger_scores").agg(F.max("model_name")).first()[0] or "CHALLENGER"
     month = F.last_day(date_lit(DEFAULT_PARAMS.as_of))
     new = _model_record(pop, "pd_champion", "ecl_champion", CHAMPION).unionByName(
         _model_record(pop, "pd_challenger", "ecl_challenger", challenger)).withColumn("monitoring_month", month)
+    new = materialize(new)
+    found = {"records": new, "input_stability": characteristic_stability(spark, base), "vintage_backtest": vintage_backtest(spark, base),
+             "model_comparison": MO.compare_arms(MO.assign_arm(pop.where(F.col("pd_challenger").isNotNull())))}
+    for name, table in found.items():
+        sinks.append_batch(table, f"{sinks.store_folder(spark, base)}/monitoring/{name}", f"{DEFAULT_PARAMS.as_of:%Y-%m}")
     hist = MO.latest_records(T.read_table(spark, base, "monitoring_history")).select(
         "model_name", "monitoring_month", "psi_value", "gini_value", "coverage_ratio", "actual_dr", "predicted_dr")
     cur = new.select("model_name", "monitoring_month", "psi_value", "gini_value", "coverage_ratio", "actual_dr",

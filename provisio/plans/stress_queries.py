@@ -12,6 +12,7 @@ from provisio.operators.scenarios import weight_scenarios
 from provisio.params import DEFAULT_PARAMS, SCENARIOS
 from provisio.plans import month_end as ME
 from provisio.session import materialize
+from provisio.sources import sinks
 from provisio.sources import tables as T
 
 
@@ -38,23 +39,16 @@ def stress_revaluation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stress_test_run(spark: SparkSession, base: str) -> DataFrame:
-    """Stressed ECL by scenario, product and stage with the scenario's capital impact alongside."""
-    s = materialize(_stressed(spark, base))
-    cap = ST.capital_impact(s).select("scenario", "additional_provisions", "additional_provisions_pct",
-                                      "capital_on_stressed_ecl", "capital_on_additional_ecl")
-    return ST.stress_summary(s).join(F.broadcast(cap), "scenario", "left")
+    """Stressed ECL by scenario, product and stage with the scenario's capital impact and stage mix alongside.
 
-
-def publish_stress_test(spark: SparkSession, base: str, out: str) -> None:
-    """Write every stress output (per loan, summary, capital, sensitivity, reverse stress, stage mix)."""
-    df = materialize(ME.ecl_frame(spark, base, DEFAULT_PARAMS))
-    s = materialize(ST.stress_loans(df, ST.shock_table(spark, _multipliers(spark, base))))
-    s.drop("stressed_marginal_pd").write.mode("overwrite").parquet(f"{out}/stress_results")
-    ST.stress_summary(s).write.mode("overwrite").parquet(f"{out}/stress_summary")
-    ST.capital_impact(s).write.mode("overwrite").parquet(f"{out}/capital_impact")
-    ST.sensitivity_grid(df).write.mode("overwrite").parquet(f"{out}/sensitivity")
-    ST.reverse_stress(df).write.mode("overwrite").parquet(f"{out}/reverse_stress")
-    ST.stage_mix(s).write.mode("overwrite").parquet(f"{out}/stage_mix")
+    The sensitivity grid and every loan's breaking point are stored for the run date; a rerun replaces them.
+    """
+    store, day = f"{sinks.store_folder(spark, base)}/stress_test", str(DEFAULT_PARAMS.as_of)
+    sinks.append_batch(sensitivity_grid(spark, base), f"{store}/sensitivity", day)
+    sinks.append_batch(reverse_stress(spark, base), f"{store}/reverse_stress", day)
+    summary = materialize(ST.stress_summary(_stressed(spark, base)))
+    totals = ST.capital_impact(summary).drop("n_loans", "exposure", "ecl_booked", "ecl_stressed")
+    return summary.join(totals, "scenario").join(ST.stage_mix(summary).drop("exposure"), "scenario")
 
 
 def sensitivity_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +69,7 @@ def reverse_stress(spark: SparkSession, base: str) -> DataFrame:
 
 def stress_stage_mix(spark: SparkSession, base: str) -> DataFrame:
     """Share of exposure in each stage per stress scenario."""
-    return ST.stage_mix(_stressed(spark, base))
+    return ST.stage_mix(ST.stress_summary(_stressed(spark, base)))
 
 
 def stress_by_product(spark: SparkSession, base: str) -> DataFrame:

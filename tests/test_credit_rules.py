@@ -181,8 +181,8 @@ def test_stressed_loans_and_their_reports(spark):
     check(stressed.where("stage = 1"), "scenario stressed_pd_12m stressed_lgd stressed_ecl ecl_ratio", ("baseline", 0.1, 0.5, 5.0, 1.0),
           ("adverse", 0.1 * pd_up, 0.5 * lgd_up, loss, loss / 5))
     check(stressed.where("stage = 3 AND scenario = 'baseline'"), "stressed_pd_12m stressed_ecl ecl_impact", (None, 10.0, 5.0))
-    base = stressed.where("scenario = 'baseline'")
+    base = ST.stress_summary(stressed.where("scenario = 'baseline'"))
     check(ST.capital_impact(base), "n_loans exposure ecl_booked ecl_stressed additional_provisions additional_provisions_pct capital_on_stressed_ecl capital_on_additional_ecl",
           (2, 200.0, 10.0, 15.0, 5.0, 2.5, 1.2, 0.4))
     check(ST.stage_mix(base), "exposure stage1_share stage2_share stage3_share", (200.0, 0.5, 0.0, 0.5))
-    check(ST.stress_summary(base), "product n_loans ecl_booked ecl_stressed mean_ecl_ratio stressed_coverage", ("PERSONAL_LOAN", 1, 5.0, 5.0, 1.0, 0.05), ("MORTGAGE", 1, 5.0, 10.0, 2.0, 0.1))
+    check(base, "product n_loans ecl_booked ecl_stressed mean_ecl_ratio stressed_coverage", ("PERSONAL_LOAN", 1, 5.0, 5.0, 1.0, 0.05), ("MORTGAGE", 1, 5.0, 10.0, 2.0, 0.1))
