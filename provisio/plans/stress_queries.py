@@ -20,9 +20,9 @@ def _multipliers(spark, base):
     return ST.stress_multipliers(weight_scenarios(T.read_table(spark, base, "scenario_feed")))
 
 
-def _stressed(spark, base):
-    df = ME.ecl_frame(spark, base, DEFAULT_PARAMS)
-    return ST.stress_loans(df, ST.shock_table(spark, _multipliers(spark, base)))
+def _stressed(spark, base, booked=None):
+    booked = booked or ME.ecl_frame(spark, base, DEFAULT_PARAMS)
+    return ST.stress_loans(booked, ST.shock_table(spark, _multipliers(spark, base)))
 
 
 def stress_multipliers(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +44,10 @@ def stress_test_run(spark: SparkSession, base: str) -> DataFrame:
     The sensitivity grid and every loan's breaking point are stored for the run date; a rerun replaces them.
     """
     store, day = f"{sinks.store_folder(spark, base)}/stress_test", str(DEFAULT_PARAMS.as_of)
-    sinks.append_batch(sensitivity_grid(spark, base), f"{store}/sensitivity", day)
-    sinks.append_batch(reverse_stress(spark, base), f"{store}/reverse_stress", day)
-    summary = materialize(ST.stress_summary(_stressed(spark, base)))
+    booked = materialize(ME.ecl_frame(spark, base, DEFAULT_PARAMS))
+    sinks.append_batch(ST.sensitivity_grid(booked), f"{store}/sensitivity", day)
+    sinks.append_batch(ST.reverse_stress(booked), f"{store}/reverse_stress", day)
+    summary = materialize(ST.stress_summary(_stressed(spark, base, booked)))
     totals = ST.capital_impact(summary).drop("n_loans", "exposure", "ecl_booked", "ecl_stressed")
     return summary.join(totals, "scenario").join(ST.stage_mix(summary).drop("exposure"), "scenario")
 
