@@ -47,21 +47,16 @@ def impute_actual_amount(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_aggregate(payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per loan with payments on or before ``as_of``: every statistic both rule sets need."""
-    p = payments_as_of(payments, as_of)
+def payment_statistics(as_of: Column) -> list[Column]:
+    """Aggregates over a loan's payments: every statistic both rule sets need at the date ``as_of``."""
     dpd = F.col("days_past_due")
     pdate = F.col("payment_date")
-    as_of_ts = ts_ntz_lit(as_of)
 
     def since_month_start(k: int) -> Column:
-        start = dt.date(as_of.year, as_of.month, 1)
-        m = start.month - 1 - k
-        start = dt.date(start.year + m // 12, m % 12 + 1, 1)
-        return pdate >= ts_ntz_lit(start)
+        return pdate >= F.add_months(F.trunc(as_of, "month"), -k).cast("timestamp_ntz")
 
     def since_same_day(k: int) -> Column:
-        return pdate >= F.add_months(date_lit(as_of), -k).cast("timestamp_ntz")
+        return pdate >= F.add_months(as_of, -k).cast("timestamp_ntz")
 
     aggs = [
         F.count(F.lit(1)).alias("n_payments"),
@@ -82,8 +77,26 @@ def payment_aggregate(payments: DataFrame, as_of: dt.date) -> DataFrame:
         aggs.append(F.max(F.when(since_month_start(k), dpd)).alias(f"model_max_dpd_{k}m"))
         aggs.append(F.max(F.when(since_same_day(k), dpd)).alias(f"ledger_max_dpd_{k}m"))
     aggs.append(F.avg(F.when(since_same_day(12), dpd)).alias("ledger_avg_dpd_12m"))
-    out = p.groupBy("loan_id").agg(*aggs)
-    return out.withColumn("months_since_last", completed_months(F.col("last_payment_date"), as_of_ts))
+    return aggs
+
+
+def payment_aggregate(payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per loan with payments on or before ``as_of``: every statistic both rule sets need."""
+    out = payments_as_of(payments, as_of).groupBy("loan_id").agg(*payment_statistics(date_lit(as_of)))
+    return out.withColumn("months_since_last", completed_months(F.col("last_payment_date"), ts_ntz_lit(as_of)))
+
+
+def payment_aggregates(payments: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """``payment_aggregate`` at several dates (column ``as_of``) from one pass over the payments.
+
+    A payment counts for every date on or after its own; partial aggregation merges these copies before the shuffle.
+    """
+    counts_at = F.filter(F.array(*map(date_lit, dates)),
+                         lambda d: F.col("payment_date") < F.date_add(d, 1).cast("timestamp_ntz"))
+    dated = payments_as_of(payments, max(dates)).withColumn("as_of", F.explode(counts_at))
+    out = dated.groupBy("as_of", "loan_id").agg(*payment_statistics(F.col("as_of")))
+    return out.withColumn("months_since_last", completed_months(
+        F.col("last_payment_date"), F.col("as_of").cast("timestamp_ntz")))
 
 
 def perf_ratio(max_dpd: Column) -> Column:
@@ -347,13 +360,12 @@ def attach_model_features(clean: DataFrame, feats: DataFrame) -> DataFrame:
     return j.fillna(fills).fillna({"perf_ratio": 1.0})
 
 
-def model_dataset(loans: DataFrame, payments: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """One wide modelling row per loan under the model rules.
+def model_dataset(loans: DataFrame, agg: DataFrame, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """One wide modelling row per loan under the model rules, from the loans and their payment aggregate.
 
     Clean attributes and bands, model payment features (filled), derived
     features, stage, risk segment, targets and the sample split.
     """
-    agg = payment_aggregate(payments, params.as_of)
     clean = clean_loans(loans, params.as_of, params.clamp_ltv)
     feats = model_payment_features(loans, agg)
     df = attach_model_features(clean, feats)
@@ -364,9 +376,11 @@ def model_dataset(loans: DataFrame, payments: DataFrame, params: RunParams = DEF
     return sample_split(df, params.train_end, params.validate_end, params.seed)
 
 
-def ledger_snapshot(loans: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Ledger feature row per loan at ``as_of``: payment features, stage, segment and balance."""
-    agg = payment_aggregate(payments, as_of)
+def ledger_snapshot(loans: DataFrame, agg: DataFrame, as_of: dt.date) -> DataFrame:
+    """Ledger feature row per loan at ``as_of``: payment features, stage, segment and balance.
+
+    ``agg`` is the payment aggregate at that date.
+    """
     feats = ledger_payment_features(loans, agg)
     bal = ledger_balance(loans, agg, as_of)
     base = standardize_codes(loans).select(

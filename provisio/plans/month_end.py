@@ -14,6 +14,7 @@ broadcast; the one large shuffle is the payment aggregate by loan.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def loans_on_book(loans: DataFrame, as_of: dt.date) -> DataFrame:
     return loans.where(F.col("origination_date") < end_of_day_ntz(as_of))
 
 
-# The modelling table built last and its fitted model, with what they were built from.
+# The modelling tables built last (by date), their fitted models, what they were built from, and all that is stored for them.
 _LAST: dict[str, object] = {}
 
 
@@ -58,34 +59,47 @@ def _source_files(spark: SparkSession, base: str) -> list[tuple]:
     return sorted(map(tuple, files.collect()))
 
 
-def build_table(spark: SparkSession, base: str, params: RunParams) -> DataFrame:
-    """Loans on the book with their features and scorecard points, materialised."""
-    loans = loans_on_book(T.loans(spark, base), params.as_of)
-    return materialize(PD.encode_scorecard(FE.model_dataset(loans, T.payments(spark, base), params)))
+def modelling_tables(spark: SparkSession, base: str, params: RunParams, dates: list[dt.date]) -> dict[dt.date, DataFrame]:
+    """Loans on the book with their features and scorecard points at each date, from one pass over the payments.
 
-
-def modelling_table(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
-    """The modelling table with scorecard points, materialised because the fit and the scoring both read it.
-
-    The next call gets the same table if parameters and source files are unchanged; otherwise the old one is released.
+    The tables are materialised because fits and scoring read them repeatedly.  The next call gets the same tables if
+    parameters and source files are unchanged; otherwise the old ones are released.
     """
-    key = (spark.sparkContext.applicationId, repr(params), _source_files(spark, base))
+    key = (spark.sparkContext.applicationId, repr(replace(params, as_of=dt.date.min)), _source_files(spark, base))
     if _LAST.get("key") != key:
-        if "table" in _LAST and _LAST["key"][0] == key[0]:
-            _LAST["table"].unpersist()
+        if "key" in _LAST and _LAST["key"][0] == key[0]:
+            for table in _LAST["stored"]:
+                table.unpersist()
         _LAST.clear()
-        _LAST.update(key=key, table=build_table(spark, base, params))
-    return _LAST["table"]
+        _LAST.update(key=key, tables={}, fits={}, stored=[])
+    tables, stored = _LAST["tables"], _LAST["stored"]
+    if missing := [d for d in dates if d not in tables]:
+        loans, aggregates = T.loans(spark, base), FE.payment_aggregates(T.payments(spark, base), missing)
+        if len(missing) > 1:
+            aggregates = materialize(aggregates)
+            stored.append(aggregates)
+        for d in missing:
+            at_date = aggregates.where(F.col("as_of") == F.lit(d)).drop("as_of")
+            features = FE.model_dataset(loans_on_book(loans, d), at_date, replace(params, as_of=d))
+            tables[d] = materialize(PD.encode_scorecard(features))
+            stored.append(tables[d])
+    return {d: tables[d] for d in dates}
+
+
+def modelling_table(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """The modelling table at the run date."""
+    return modelling_tables(spark, base, params, [params.as_of])[params.as_of]
 
 
 def fit_pd(md: DataFrame) -> logit.LogitFit:
     """Weighted logit of the default target on the scorecard points, mob and recent delinquency, on TRAIN."""
-    if _LAST.get("table") is md and "fit" in _LAST:
-        return _LAST["fit"]
+    date = next((d for d, table in _LAST.get("tables", {}).items() if table is md), None)
+    if date is not None and date in _LAST["fits"]:
+        return _LAST["fits"][date]
     train = md.where(F.col("sample") == "TRAIN")
     fit = logit.fit_logistic(train, list(PD.PD_PREDICTORS), "target_default", "weight")
-    if _LAST.get("table") is md:
-        _LAST["fit"] = fit
+    if date is not None:
+        _LAST["fits"][date] = fit
     return fit
 
 
@@ -144,15 +158,11 @@ def ecl_results(df: DataFrame) -> DataFrame:
 def ecl_history(spark: SparkSession, base: str, dates: list[dt.date],
                 params: RunParams = DEFAULT_PARAMS) -> DataFrame:
     """ECL results at several run dates, the PD model fitted once at the latest date and reused."""
-    latest = max(dates)
-    latest_params = RunParams(**{**params.__dict__, "as_of": latest})
-    md = modelling_table(spark, base, latest_params)
-    fit = fit_pd(md)
+    tables = modelling_tables(spark, base, params, sorted(dates))
+    fit = fit_pd(tables[max(dates)])
     out = None
-    for d in sorted(dates):
-        p = RunParams(**{**params.__dict__, "as_of": d})
-        table = md if d == latest else build_table(spark, base, p)
-        r = ecl_results(ecl_frame(spark, base, p, fit, table))
+    for d, table in tables.items():
+        r = ecl_results(ecl_frame(spark, base, replace(params, as_of=d), fit, table))
         out = r if out is None else out.unionByName(r)
     return out
 

@@ -192,3 +192,16 @@ def test_t_test_against_numpy(spark, stat):
     else:
         t = (m1 - m0) / math.sqrt(v1 / len(a) + v0 / len(b))
     assert abs(r.t - t) < 1e-9
+
+
+def test_payments_of_several_dates_are_aggregated_in_one_pass(spark, sf0001):
+    from provisio.operators import features as FE
+
+    payments = spark.read.parquet(f"{sf0001}/payment_history.parquet")
+    dates = [dt.date(2024, 2, 29), dt.date(2025, 5, 31), dt.date(2025, 6, 30)]
+    together = FE.payment_aggregates(payments, dates)
+    rounded = lambda row: tuple(round(v, 6) if isinstance(v, float) else v for v in row)
+    for date in dates:
+        alone = FE.payment_aggregate(payments, date)
+        part = together.where(F.col("as_of") == F.lit(date)).select(alone.columns)
+        assert sorted(map(rounded, part.collect()), key=str) == sorted(map(rounded, alone.collect()), key=str)
