@@ -159,7 +159,8 @@ def portfolio_current(spark: SparkSession, base: str) -> DataFrame:
     from provisio.operators import features as FE
     from provisio.sources import tables as T
 
-    snap = FE.ledger_snapshot(T.loans(spark, base), T.payments(spark, base), AS_OF)
+    snap = FE.ledger_snapshot(
+        T.loans(spark, base), FE.payment_aggregate(T.payments(spark, base), AS_OF), AS_OF)
     base_ecl = ME.scenario_rows(_frame(spark, base)).where(F.col("scenario") == "baseline").select(
         "loan_id", F.col("pd_12m").alias("baseline_pd_12m"), F.col("lgd_12m").alias("baseline_lgd"),
         F.col("ecl_12m").alias("baseline_ecl_12m"), F.col("ecl_lifetime").alias("baseline_ecl_lifetime"),

@@ -100,7 +100,8 @@ def portfolio_summary(spark: SparkSession, base: str) -> DataFrame:
     from provisio.operators import features as FE
     from provisio.sources import tables as T
 
-    snap = FE.ledger_snapshot(T.loans(spark, base), T.payments(spark, base), AS_OF)
+    snap = FE.ledger_snapshot(
+        T.loans(spark, base), FE.payment_aggregate(T.payments(spark, base), AS_OF), AS_OF)
     return snap.groupBy("feature_date", "product", "stage", "risk_segment").agg(
         F.count(F.lit(1)).alias("n_loans"), F.sum("current_balance").alias("total_balance"),
         F.avg("credit_score").alias("mean_score"), F.avg("current_dpd").alias("mean_dpd"),
