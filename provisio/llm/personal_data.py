@@ -1,8 +1,9 @@
 """Personal data in free text: Aho-Corasick anchors, expanded and validated by local parsers.
 
 One pass of an Aho-Corasick automaton over a text finds the anchors: at-signs, URL schemes, plus signs, digits and
-identifier cues such as ``token`` or ``iban``.  Around each anchor a small parser grows the span to its boundaries and
-checks it (address parts, checksum, digit count).  Work per text is linear in its length.
+identifier cues such as ``token`` or ``iban`` in any case.  Around each anchor a small parser grows the span to its
+boundaries and checks it (address parts, checksum, digit count); every kind of identifier has its own.  Work per text is
+linear in its length.
 
 Defined results: a null or empty text has no spans; every other column passes through untouched, whatever its name;
 repeated rows give repeated results.  Offsets count code points, the end is exclusive.
@@ -24,9 +25,14 @@ from provisio.sources.tables import read_table
 #: Kinds in the order in which spans are listed.  The last two need a cue in front of the value.
 KINDS = ("email", "ip", "card", "phone", "identifier", "login")
 BASE_KINDS = KINDS[:4]
-#: Words that announce an account number, key or document number after ``:``, ``=`` or a blank.
-CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api key", "access key", "iban", "ssn",
-        "passport", "account number", "account no", "customer number")
+#: Words that announce a value after ``:``, ``=`` or a blank, by the form of that value.  The words of one cue may also be
+#: joined by ``_``, ``-`` or nothing, as in ``apiKey``.
+CUES = {
+    "key": ("token", "secret", "api key", "access key", "secret key", "private key", "bearer"),
+    "password": ("password", "passwd"),
+    "iban": ("iban",),
+    "number": ("ssn", "social security number", "passport", "account number", "account no", "customer number", "customer no"),
+}
 SCHEMES = ("http://", "https://", "ftp://", "ssh://")
 SPANS_TYPE = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 
@@ -36,7 +42,20 @@ DIGITS = re.compile(r"[0-9]+")
 ADDRESS = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"""\s{0,3}[:=]?\s{0,3}["']?([A-Za-z0-9_/+-]{8,})""")
+#: What stands between a cue and its value: the quote that ends a name, a word for "number", a sign, the opening quote.
+ANNOUNCED = re.compile(r"""(?![A-Za-z0-9])["']?(?:(?:[\s-]{0,3}(?:number|no|nr)\b|(?<=no))\.?)?\s{0,3}(?::?=>?|:|\#|is\b)?\s{0,3}["']?""", re.I)
+VALUES = {
+    "key": re.compile(r"[A-Za-z0-9_/+~-](?:[A-Za-z0-9_/+~-]|\.(?=[A-Za-z0-9_-])){7,}={0,2}"),
+    "password": re.compile(r"""[^\s"'<>,;()\[{][^\s"'<>,;]{6,}[^\s"'<>,;.:!?)\]}]"""),
+    "iban": re.compile(r"[A-Z]{2}[0-9]{2}(?:[ \xa0-]?[A-Z0-9]){11,30}", re.I),
+    "number": re.compile(r"(?=(?:[ .-]?[0-9]){8})[0-9]{2,}(?:[ .-][0-9]{2,})*(?![A-Za-z0-9_/+-])|[A-Za-z0-9_/+-]{8,}|[A-Za-z0-9]{6,7}(?![A-Za-z0-9])"),
+}
+#: Characters of a bank account number by country.
+ACCOUNT_LENGTHS = {c[:2]: int(c[2:]) for c in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28
+CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23
+IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23
+PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24
+XK20 YE30""".split()}
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 
 
@@ -45,9 +64,11 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for mark in "@+0123456789":
         found.add_word(mark, (mark if mark in "@+" else "0", 1))
-    for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.title(), cue.upper()}:
-            found.add_word(form, ("cue", len(form)))
+    for form, cues in CUES.items():
+        for cue in cues:
+            for joint in (" ", "_", "-", ""):
+                spelled = cue.replace(" ", joint)
+                found.add_word(spelled, (form, len(spelled)))
     for scheme in SCHEMES:
         found.add_word(scheme, ("scheme", len(scheme)))
     found.make_automaton()
@@ -65,6 +86,35 @@ def _is_byte(part: str) -> bool:
     return len(part) < 4 and int(part or 0) <= 255
 
 
+def _lower(text: str) -> str:
+    """The text in lower case with every letter in its place; letters that would become two stay as they are."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
+def passes_mod_97(account: str) -> bool:
+    """The check-digit rule of international bank account numbers."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def _account_end(text: str, start: int, end: int) -> int | None:
+    """End of the bank account number at the start of text[start:end], which may run on into the next words."""
+    places = [i for i in range(start, end) if text[i].isalnum()][:ACCOUNT_LENGTHS.get(text[start:start + 2].upper(), 0)]
+    if places and not text[places[-1] + 1:places[-1] + 2].isalnum() and passes_mod_97("".join(text[i] for i in places)):
+        return places[-1] + 1
+    return None
+
+
+def _identifier(text: str, form: str, at: int) -> tuple[int, int] | None:
+    """The value of a form that a cue ending at ``at`` announces."""
+    if not (gap := ANNOUNCED.match(text, at)) or not (m := VALUES[form].match(text, gap.end())):
+        return None
+    if form == "iban":
+        end = _account_end(text, *m.span())
+        return end and (m.start(), end)
+    return m.span() if any("0" <= c <= "9" for c in m[0]) else None
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans of a text as (kind, start, end), by kind, then start.
 
@@ -76,7 +126,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = {kind: [] for kind in KINDS}
     done = dict.fromkeys(KINDS, 0)
     run_end = 0
-    for last, (anchor, length) in _anchors().iter(text):
+    for last, (anchor, length) in _anchors().iter(_lower(text)):
         at = last + 1 - length
         if anchor == "0":
             if at < run_end:
@@ -102,11 +152,11 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if m := PHONE.match(text, at):
                 if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                     spans["phone"].append((at, m.end()))
-        elif anchor == "cue":
-            if at >= done["identifier"] and not text[at - 1:at].isalnum() and (m := IDENTIFIER.match(text, last + 1)):
-                if any("0" <= c <= "9" for c in m[1]):
-                    done["identifier"] = m.end()
-                    spans["identifier"].append(m.span(1))
+        elif anchor in CUES:
+            starts_word = not text[at - 1:at].isalnum() or text[at - 1].islower() and text[at].isupper()
+            if at >= done["identifier"] and starts_word and (span := _identifier(text, anchor, last + 1)):
+                done["identifier"] = span[1]
+                spans["identifier"].append(span)
         elif m := LOGIN.match(text, last + 1):
             spans["login"].append(m.span())
     return [(kind, *span) for kind in KINDS for span in spans[kind]]

@@ -85,6 +85,23 @@ def test_masking_replaces_only_personal_data():
     assert personal_data.mask_text(None) is None
 
 
+@pytest.mark.parametrize("text, masked", [  # All keys and numbers are made up for the test or published as examples.
+    ("IBAN: DE89 3704 0044 0532 0130 00 is ours", "IBAN: <identifier> is ours"),
+    ("iban GB82WEST12345698765432.", "iban <identifier>."),
+    ("İ Iban: BE68 5390 0754 7034 with thanks", "İ Iban: <identifier> with thanks"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", "IBAN: DE88 3704 0044 0532 0130 00"),
+    ("token=eyJhbGciOi1.eyJzdWIiOiIx.c2lnbmF0dXJl-_9. Next", "token=<identifier>. Next"),
+    ("API key: 0a1b2c3d4e5f, apiKey=0a1b2c3d4e5f", "API key: <identifier>, apiKey=<identifier>"),
+    ('{"Api_Key": "0a1b2c3d4e5f", "accessToken": "0a1b2c3d4e5f=="}', '{"Api_Key": "<identifier>", "accessToken": "<identifier>"}'),
+    ("passWord: tr0ub4dor&3x!z", "passWord: <identifier>"),
+    ("SSN 078 05 1120, Passport No. C01X00T47", "SSN <identifier>, Passport No. <identifier>"),
+    ("Account number: 1234 5678 9012 now", "Account number: <identifier> now"),
+    ("The secret. Version2024 of the tokenizer2000x is no password protection", "The secret. Version2024 of the tokenizer2000x is no password protection"),
+])
+def test_identifiers_are_masked_in_their_usual_spelling(text, masked):
+    assert personal_data.mask_text(text) == masked
+
+
 @pytest.mark.parametrize("limit", [300, 20000, 10**9])
 def test_shards_fit_and_only_large_ones_split(spark, sf001, odd_docs, limit):
     for docs in (spark.read.parquet(f"{sf001}/documents.parquet"), odd_docs.withColumn("doc_id", F.lit(None).cast("long")), odd_docs.limit(0)):
