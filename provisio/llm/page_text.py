@@ -16,7 +16,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,50 +62,58 @@ class Node:
         self.parent, self.tag, self.names, self.letters, self.linked, self.children = parent, tag, names, 0, 0, []
 
 
-def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """Block elements in page order, and blocks of text with the element that each stands in."""
+def parse_page(page: str) -> tuple[list[Node], list[list[tuple[int, str]]]]:
+    """Elements in page order, and blocks of text.  The parts of a block come with the element that each stands in: its
+    own, or an inline element whose names say that it is hidden or beside the article."""
     nodes, blocks, parts = [Node(-1, "html", ())], [], []
-    open_tags, here, links, at = [("html", 0)], 0, 0, 0
+    open_tags, opened, here, at = [("html", 0)], defaultdict(int), 0, 0
 
     def close_block() -> None:
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            owner = _add(nodes, here, "p", ()) if nodes[here].tag in FRAME else here
-            blocks.append((owner, text))
-            nodes[owner].letters += len(text)
+        if not parts:
+            return
+        block, paragraph = [], None
+        for owner, same in groupby(parts, itemgetter(0)):
+            text = html.unescape("".join(text for _, text in same))
+            if letters := len(" ".join(text.split())):
+                if nodes[owner].tag in FRAME:
+                    owner = paragraph = paragraph or _add(nodes, owner, "p", ())
+                nodes[owner].letters += letters
+            block.append((owner, text))
+        if len(block) > 1 or letters:
+            blocks.append(block)
         parts.clear()
 
     def pop_to(depth: int) -> None:
-        nonlocal here, links
-        if any(tag in BLOCKS for tag, _ in open_tags[depth:]):
+        nonlocal here
+        ended = [tag for tag, _ in open_tags[depth:]]
+        if not BLOCKS.isdisjoint(ended):
             close_block()
-        links -= sum(tag == "a" for tag, _ in open_tags[depth:])
+        for tag in ended:
+            opened[tag] -= 1
         del open_tags[depth:]
         here = open_tags[-1][1]
 
     for m in TOKEN.finditer(page):
         if m.start() > at:
-            parts.append(page[at:m.start()])
-            nodes[here].linked += (m.start() - at) * (links > 0)
+            parts.append((here, page[at:m.start()]))
+            nodes[here].linked += (m.start() - at) * (opened["a"] > 0)
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag or tag in VOID:
             if tag in ("br", "hr", "img"):
-                parts.append(" ")
+                parts.append((here, " "))
         elif m["close"]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-            if depth:
-                pop_to(depth)
+            if opened[tag]:
+                pop_to(next(i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag))
             elif tag in BLOCKS:
                 close_block()
         elif tag not in BLOCKS:
             hidden = HIDDEN.search(m["attributes"])
             names = _names(m["attributes"]) if m["attributes"] else ()
             if hidden or any(n in SIDE_NAMES for n in names):
-                close_block()
                 here = _add(nodes, here, tag, names + ("hidden",) * bool(hidden))
-            links += tag == "a"
-            if len(open_tags) < 1000:
-                open_tags.append((tag, here))
+            open_tags.append((tag, here))
+            opened[tag] += 1
         elif tag not in FRAME or here == 0:
             close_block()
             ended = {"p"} | ENDS.get(tag, set())
@@ -116,7 +126,8 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             names = _names(m["attributes"]) + ("hidden",) * bool(HIDDEN.search(m["attributes"]))
             here = _add(nodes, here, tag, names)
             open_tags.append((tag, here))
-    parts.append(page[at:])
+            opened[tag] += 1
+    parts.append((here, page[at:]))
     close_block()
     return nodes, blocks
 
@@ -213,12 +224,13 @@ def content_marginals(nodes: list[Node], odds: dict[str, float], steps: list[lis
 
 
 def main_text(page: str | None, odds: dict[str, float], steps: list[list[float]]) -> str:
-    """Blocks of the page that are probably content, joined by an empty line."""
+    """Blocks of the page without the parts that are probably not content, joined by an empty line."""
     if not page:
         return ""
     nodes, blocks = parse_page(page)
     content = content_marginals(nodes, odds, steps)
-    return "\n\n".join(text for node, text in blocks if content[node] > 0.5)
+    kept = ("".join(text for node, text in block if content[node] > 0.5 or text.isspace()) for block in blocks)
+    return "\n\n".join(filter(None, (" ".join(text.split()) for text in kept)))
 
 
 def train_page_model(pages: DataFrame, html_col: str = "html") -> tuple[dict[str, float], list[list[float]]]:

@@ -334,6 +334,8 @@ PAGES = {  # Invented pages.
     "<body><main><p>Text one of the page.</p><aside>Side</aside><div class='cookie-notice'>We use cookies</div><p>Short.</p>"
     "<section id=comments><p>First! Great article, thanks for it.</p></section></main><form>Name</form></body>": "Text one of the page.\n\nShort.",
     "<article><p>A<script>var x='</p>'</script>B</p><!-- no --><style>p{}</style><p hidden>secret</p></article>": "AB",
+    '<article><p>Text <span class="ad">Buy <b>now</b></span> more</p><p>One<i hidden>x</i> two <a class="share" href=x>Share</a></p></article>': "Text more\n\nOne two",
+    '<body>Text of the page <span class="ad">Buy</span> goes on here.</body>': "Text of the page goes on here.",
 }
 
 
@@ -341,6 +343,8 @@ def test_main_text_of_small_pages(spark, sf001):
     model = page_text.train_page_model(spark.read.parquet(f"{sf001}/pages.parquet"))
     for page, text in PAGES.items():
         assert page_text.main_text(page, *model) == text
+    deep = f"<article><p>{'<b>' * 1500}<a href=x>Link</a>{'</b>' * 1500}</p><p>Later text of this article.</p></article>"
+    assert page_text.main_text(deep, *model).endswith("Later text of this article.")
     assert page_text.main_text("<a <b \" ' <" * 20000, *model) is not None
     assert page_text.main_text("<div>" * 20000 + "deep", *model) is not None
 
