@@ -336,6 +336,7 @@ PAGES = {  # Invented pages.
     "<article><p>A<script>var x='</p>'</script>B</p><!-- no --><style>p{}</style><p hidden>secret</p></article>": "AB",
     '<article><p>Text <span class="ad">Buy <b>now</b></span> more</p><p>One<i hidden>x</i> two <a class="share" href=x>Share</a></p></article>': "Text more\n\nOne two",
     '<body>Text of the page <span class="ad">Buy</span> goes on here.</body>': "Text of the page goes on here.",
+    "<article><p>One<svg/> two <svg class='a>b' d=\"M0\" /> three<svg><text>no</text><svg/></svg></p><p><title-text>Four</title-text></p></article>": "One two three\n\nFour",
 }
 
 
