@@ -204,6 +204,22 @@ def test_license_rules_suppress_contained_detections(spark):
     assert found == {0: ["apache", "apache-2.0"], 1: ["mpl-2.0"], 2: ["lgpl-2.1"], 3: ["cc-by", "cc-by-nc-4.0"], 4: ["all-rights-reserved", "bsd-3-clause"]}
 
 
+def test_license_notices_in_their_usual_wording(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "See https://opensource.org/licenses/MIT.": "mit", "https://opensource.org/license/mit/": "mit",
+        "Licensed under MIT": "mit", "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit",
+        "This program is licensed under GPLv3.": "gpl-3.0", "License: GPL-2.0+": "gpl-2.0", "released under the GNU GPL": "gpl",
+        "You may use it under the LGPL.": "lgpl", "LGPLv2.1 or later": "lgpl-2.1", "the GNU Lesser General Public License": "lgpl",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License": "gpl,gpl-3.0",
+        "GNU Affero General Public License": "agpl", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "Subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0", "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0", "Wir fahren mit dem Zug": "", "Apache 2.4 is a server": "",
+    }
+    docs = spark.createDataFrame(list(notices.items()), "text string, expected string")
+    for r in license_scan.scan_licenses(docs).collect():
+        assert (r.text, ",".join(sorted({x.label for x in r.licenses}))) == (r.text, r.expected)
+
+
 def test_packing_is_an_exact_partition(spark, folder):
     from tokenizers import Tokenizer
 
