@@ -116,6 +116,14 @@ def text_statistics(batch: Batch) -> dict[str, np.ndarray]:
     }
 
 
+def _within_texts(found: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Without the runs of ``width`` items that would end in a later text; and where each text's runs begin."""
+    sizes, inside = np.diff(edges), np.ones(len(found), bool)
+    for i in range(1, width):
+        inside[edges[1:][sizes >= i] - i] = False
+    return found[inside], np.concatenate(([0], np.cumsum(np.maximum(sizes - width + 1, 0))))
+
+
 def hashed_features(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
     """For words, word pairs and four-byte runs: hashed feature of each occurrence, and where each text's begin.
 
@@ -126,11 +134,11 @@ def hashed_features(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
     out.append((_scramble(words + np.uint64(1)) >> shift, batch.word_edges))
     pairs = words.copy()
     pairs[:-1] = np.where(words[1:] == words[:-1], np.uint64(1), words[:-1] + words[1:] * np.uint64(3))
-    out.append((_scramble(pairs) >> shift, batch.word_edges))
+    out.append(_within_texts(_scramble(pairs) >> shift, batch.word_edges, 2))
     runs = batch.data.astype(np.uint32)
     for i in (1, 2, 3):
         runs[:-i] |= batch.data[i:].astype(np.uint32) << np.uint32(8 * i)
-    out.append(((runs * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS), batch.edges))
+    out.append(_within_texts((runs * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS), batch.edges, 4))
     return out
 
 

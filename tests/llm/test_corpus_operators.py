@@ -272,6 +272,17 @@ def test_quality_statistics_match_plain_counts(spark, folder):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_quality_features_do_not_depend_on_the_other_texts():
+    import pyarrow as pa
+
+    texts = ["one two three", "", "a", "ab", "é b", " ", "same same", "abc", "last words"]
+    together = quality.hashed_features(quality.Batch(pa.array(texts)))
+    for i, text in enumerate(texts):
+        for (found, edges), (alone, _), width in zip(together, quality.hashed_features(quality.Batch(pa.array([text]))), (1, 2, 4)):
+            assert found[edges[i]:edges[i + 1]].tolist() == alone.tolist()
+            assert len(alone) == max(0, (len(text.encode()) if width == 4 else len(text.split())) - width + 1)
+
+
 def test_quality_model_separates_labelled_documents_it_has_not_seen(spark, sf001):
     root = os.path.dirname(sf001)
     docs = spark.read.parquet(f"{root}/sf0.1/documents.parquet").select("doc_id", "text")
