@@ -67,7 +67,7 @@ def payment_statistics(as_of: Column) -> list[Column]:
         F.count(dpd).alias("n_dpd_values"),
         F.sum("scheduled_amount").alias("sum_scheduled"),
         F.max(pdate).alias("last_payment_date"),
-        F.max_by(dpd, F.when(dpd.isNotNull(), F.struct(pdate, dpd))).alias("latest_dpd"),
+        F.max(F.struct(pdate, dpd))["days_past_due"].alias("latest_dpd"),
     ]
     for k in (0, 30, 60, 90):
         aggs.append(F.count_if(dpd > k).alias(f"n_dpd_gt{k}"))
