@@ -56,17 +56,6 @@ def lgamma(x: np.ndarray) -> np.ndarray:
         1 / 12 - r * (1 / 360 - r * (1 / 1260 - r / 1680)))
 
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-
-
-def norm_cdf(z: np.ndarray) -> np.ndarray:
-    return 0.5 * _erfc(-np.asarray(z, dtype=float) / math.sqrt(2.0)).astype(float)
-
-
-def norm_pdf(z: np.ndarray) -> np.ndarray:
-    return np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-
-
 def beta_moments(x: np.ndarray, y: np.ndarray, theta: np.ndarray):
     """Log-likelihood, score and expected information of a beta regression with logit mean and
     log precision; ``theta`` is (beta..., log phi)."""
@@ -92,21 +81,44 @@ def beta_moments(x: np.ndarray, y: np.ndarray, theta: np.ndarray):
     return ll, score, info
 
 
-def truncnorm_moments(x: np.ndarray, y: np.ndarray, theta: np.ndarray, lo: float = 0.0, hi: float = 1.0):
-    """Log-likelihood, score and outer-product information of a normal regression truncated to
-    [lo, hi]; ``theta`` is (beta..., log sigma)."""
-    k = x.shape[1]
-    beta, sigma = theta[:k], math.exp(theta[k])
-    mu = x @ beta
-    z = (y - mu) / sigma
-    a, b = (lo - mu) / sigma, (hi - mu) / sigma
-    mass = np.clip(norm_cdf(b) - norm_cdf(a), 1e-300, None)
-    ll = float(np.sum(-0.5 * z * z - 0.5 * math.log(2 * math.pi) - math.log(sigma) - np.log(mass)))
-    pa, pb = norm_pdf(a), norm_pdf(b)
-    g_mu = z / sigma + (pb - pa) / (sigma * mass)
-    g_ls = z * z - 1 + (b * pb - a * pa) / mass
-    s = np.column_stack([x * g_mu[:, None], g_ls])
-    return ll, s.sum(axis=0), s.T @ s
+#: Nodes and weights of Gauss-Legendre quadrature on [0, 1].
+NODES, WEIGHTS = (v / 2 for v in np.polynomial.legendre.leggauss(64))
+NODES = NODES + 0.5
+
+
+def truncnorm_moments(x: np.ndarray, y: np.ndarray, theta: np.ndarray):
+    """Log-likelihood, score and information of a normal regression truncated to [0, 1], in natural parameters.
+
+    ``theta`` is (beta / sigma**2..., 1 / sigma**2).  The density is proportional to ``exp(eta y - tau y**2 / 2)``, an
+    exponential family, so the log-likelihood is concave and Newton steps find its maximum from anywhere.  At ``tau`` of
+    0 or below the normal family has ended: its likelihood rises with ever larger spread and has no maximum.
+    """
+    eta, tau = x @ theta[:-1], theta[-1]
+    power = eta[:, None] * NODES - tau * NODES ** 2 / 2
+    top = power.max(axis=1)
+    density = np.exp(power - top[:, None]) * WEIGHTS
+    mass = density.sum(axis=1)
+    m1, m2, m3, m4 = ((density @ NODES ** k) / mass for k in (1, 2, 3, 4))
+    ll = float(np.sum(eta * y - tau * y ** 2 / 2 - top - np.log(mass)))
+    score = np.concatenate([x.T @ (y - m1), [np.sum(m2 - y ** 2) / 2]])
+    info = np.zeros((len(theta), len(theta)))
+    info[:-1, :-1] = x.T @ (x * (m2 - m1 ** 2)[:, None])
+    info[:-1, -1] = info[-1, :-1] = -x.T @ (m3 - m1 * m2) / 2
+    info[-1, -1] = np.sum(m4 - m2 ** 2) / 4
+    return ll, score, info
+
+
+def usual_parameters(fit: dict) -> dict:
+    """A truncated-normal fit as (beta..., log sigma), or without estimates and with the ``reason`` where none exist."""
+    theta, tau = fit["theta"], fit["theta"][-1]
+    if not fit["converged"]:
+        return fit | {"theta": [None] * len(theta), "se": [None] * len(theta), "reason": "no convergence"}
+    if tau <= 0:
+        return fit | {"theta": [None] * len(theta), "se": [None] * len(theta), "converged": False,
+                      "reason": "no maximum: the likelihood rises with ever larger sigma"}
+    slope = np.eye(len(theta)) / tau
+    slope[:-1, -1], slope[-1, -1] = -theta[:-1] / tau ** 2, -0.5 / tau
+    return fit | {"theta": np.append(theta[:-1] / tau, -0.5 * math.log(tau)), "se": np.sqrt(np.diag(slope @ fit["cov"] @ slope.T))}
 
 
 def _partition_sums(moments: Callable, cols: Sequence[str], target: str, theta: np.ndarray):
@@ -175,18 +187,22 @@ def newton_fit(df: DataFrame, cols: Sequence[str], target: str, moments: Callabl
                 converged = bool(np.max(np.abs(g)) < 1e-4 * (abs(ll) + 1.0))
                 break
         cov = np.linalg.pinv(h)
-        return {"theta": theta, "se": np.sqrt(np.clip(np.diag(cov), 0, None)), "loglik": ll, "n": n,
+        return {"theta": theta, "cov": cov, "se": np.sqrt(np.clip(np.diag(cov), 0, None)), "loglik": ll, "n": n,
                 "iterations": it, "converged": converged}
     finally:
         d.unpersist()
 
 
 def coefficient_frame(spark: SparkSession, names: Sequence[str], fit: dict) -> DataFrame:
-    """One row per parameter: estimate, standard error, Wald chi-square and p-value, with fit facts."""
+    """One row per parameter: estimate, standard error, Wald chi-square and p-value, with fit facts.
+
+    Estimates are NULL where the likelihood has no maximum; ``reason`` then says why.
+    """
     rows = []
     for name, b, s in zip(names, fit["theta"], fit["se"]):
-        wald = float((b / s) ** 2) if s > 0 else None
-        rows.append((name, float(b), float(s), wald, chi2_1_sf(wald), float(fit["loglik"]), int(fit["n"]),
-                     int(fit["iterations"]), bool(fit["converged"])))
-    return spark.createDataFrame(rows, "parameter string, estimate double, std_error double, wald_chisq double, "
-                                       "p_value double, loglik double, n bigint, iterations int, converged boolean")
+        b, s = (None, None) if b is None else (float(b), float(s))
+        wald = (b / s) ** 2 if s else None
+        rows.append((name, b, s, wald, chi2_1_sf(wald), float(fit["loglik"]), int(fit["n"]),
+                     int(fit["iterations"]), bool(fit["converged"]), fit.get("reason")))
+    return spark.createDataFrame(rows, "parameter string, estimate double, std_error double, wald_chisq double, p_value double, "
+                                       "loglik double, n bigint, iterations int, converged boolean, reason string")

@@ -186,6 +186,45 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, weight: str
         d.unpersist()
 
 
+def fit_grouped(x: Sequence[Sequence[float]], cases: Sequence[int], events: Sequence[int],
+                max_iter: int = 100) -> list[tuple[float | None, float | None]] | None:
+    """Estimate and standard error of the intercept and each predictor, from counts of groups that share predictors.
+
+    None where the likelihood has no single maximum: with collinear predictors, or where a combination of them
+    parts events from the rest, so that Newton steps never get smaller.
+    """
+    n, d = np.asarray(cases, float), np.asarray(events, float)
+    if not 0 < d.sum() < n.sum():
+        return None
+    raw = np.asarray(x, float)
+    mean, spread = raw.mean(axis=0), raw.std(axis=0)
+    if not np.all(spread > 0):
+        return None
+    design = np.column_stack([np.ones(len(n)), (raw - mean) / spread])
+    if np.linalg.matrix_rank(design) < design.shape[1]:
+        return None
+    loglik = lambda b: float(np.sum(d * (design @ b) - n * np.logaddexp(0, design @ b)))
+    beta = np.zeros(design.shape[1])
+    beta[0] = math.log(d.sum() / (n.sum() - d.sum()))
+    for _ in range(max_iter):
+        p = 1 / (1 + np.exp(-(design @ beta)))
+        information = design.T @ (design * (n * p * (1 - p))[:, None])
+        if np.linalg.cond(information) > 1e14:
+            return None
+        step = np.linalg.solve(information, design.T @ (d - n * p))
+        while loglik(beta + step) < loglik(beta) - 1e-9 * abs(loglik(beta)):
+            step /= 2
+        beta = beta + step
+        if np.max(np.abs(step)) < 1e-8:
+            break
+    else:
+        return None
+    back = np.diag(np.concatenate(([1.0], 1 / spread)))
+    back[0, 1:] = -mean / spread
+    errors = np.sqrt(np.diag(back @ np.linalg.inv(information) @ back.T))
+    return [(float(b), float(e)) for b, e in zip(back @ beta, errors)]
+
+
 def _null_loglik(d: DataFrame) -> float:
     row = d.agg(F.sum(F.col("_w") * F.col("_y")).alias("s1"), F.sum("_w").alias("sw")).collect()[0]
     s1, sw = row["s1"] or 0.0, row["sw"] or 0.0

@@ -179,20 +179,19 @@ def spreads(cur: DataFrame, geo: str = "CA") -> DataFrame:
     })
 
 
+def month_values(cur: DataFrame, geo: str = "CA") -> DataFrame:
+    """``value_raw`` per series of ``geo`` and month end: the mean of the month's values, annual series at January."""
+    month = F.when(F.col("frequency") == "A", F.make_date(F.year("obs_date"), F.lit(1), F.lit(1))).otherwise(F.col("obs_date"))
+    return cur.where(F.col("geo") == geo).groupBy("series_code", F.last_day(month).alias("month_end")).agg(F.avg("value").alias("value_raw"))
+
+
 def panel_forward_fill(cur: DataFrame, start: dt.date, end: dt.date, geo: str = "CA") -> DataFrame:
-    """Every series of ``geo`` on every month end of [start, end]: the month's value (annual series
-    at January), carried forward inside the range; leading gaps stay NULL."""
-    c = cur.where(F.col("geo") == geo)
-    sub = c.where(F.col("frequency") != "A").groupBy(
-        "series_code", F.last_day("obs_date").alias("month_end")).agg(F.avg("value").alias("value_raw"))
-    ann = c.where(F.col("frequency") == "A").groupBy(
-        "series_code", F.last_day(F.make_date(F.year("obs_date"), F.lit(1), F.lit(1))).alias("month_end")).agg(
-        F.avg("value").alias("value_raw"))
-    vals = sub.unionByName(ann)
-    series = c.select("series_code").distinct()
+    """Every series of ``geo`` on every month end of [start, end], its value carried forward inside the range; leading
+    gaps stay NULL."""
+    series = cur.where(F.col("geo") == geo).select("series_code").distinct()
     cal = series.crossJoin(F.broadcast(
-        c.sparkSession.range(1).select(F.explode(month_calendar(start, end)).alias("month_end"))))
-    full = cal.join(vals, ["series_code", "month_end"], "left")
+        cur.sparkSession.range(1).select(F.explode(month_calendar(start, end)).alias("month_end"))))
+    full = cal.join(month_values(cur, geo), ["series_code", "month_end"], "left")
     w = Window.partitionBy("series_code").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     return full.select("series_code", "month_end", "value_raw",
                        F.last("value_raw", ignorenulls=True).over(w).alias("value"))

@@ -53,10 +53,9 @@ def truncated_lgd_fit(spark: SparkSession, base: str) -> DataFrame:
         "ltv", (F.col("credit_score") / 100.0).alias("credit_score"), "months_since_default",
         F.col("lgd_target").alias("y"))
     terms = _present(d, TRUNC_TERMS)
-    mean = d.agg(F.avg("y")).collect()[0][0] or 0.5
-    theta0 = np.array([mean] + [0.0] * len(terms) + [np.log(0.2)])
-    fit = LF.newton_fit(d, terms, "y", LF.truncnorm_moments, theta0, max_iter=20)
-    if "credit_score" in terms:
+    start = np.append(np.zeros(len(terms) + 1), 1.0)
+    fit = LF.usual_parameters(LF.newton_fit(d, terms, "y", LF.truncnorm_moments, start))
+    if "credit_score" in terms and fit["converged"]:
         i = 1 + terms.index("credit_score")
         fit["theta"][i] /= 100.0
         fit["se"][i] /= 100.0

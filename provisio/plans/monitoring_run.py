@@ -18,7 +18,7 @@ from provisio.params import DEFAULT_PARAMS
 from provisio.plans import month_end as ME
 from provisio.plans.monitoring_queries import characteristic_stability, vintage_backtest
 from provisio.session import materialize
-from provisio.sources import sinks
+from provisio.sources import monitoring_store, sinks
 from provisio.sources import tables as T
 
 CHAMPION = "PD_SCORECARD"
@@ -71,6 +71,18 @@ def _model_record(pop: DataFrame, pd_col: str, ecl_col: str, name: str) -> DataF
                     "precision", "recall", "f1", "accuracy"))
 
 
+def with_earlier_runs(delivered: DataFrame, new: DataFrame, store: str) -> DataFrame:
+    """The history up to the new records: delivered ones, those that earlier runs stored for the same models, and ``new``.
+
+    A stored record takes the place of a delivered one of its month; ``is_current`` marks the new ones, which are stored.
+    """
+    columns, key = ["model_name", "monitoring_month", *monitoring_store.MEASURES], ["model_name", "monitoring_month"]
+    stored = monitoring_store.add(new, store).join(new.select("model_name").distinct(), "model_name", "left_semi").select(columns)
+    stored = stored.join(new.agg(F.max("monitoring_month").alias("newest")), F.col("monitoring_month") <= F.col("newest")).drop("newest")
+    history = monitoring_store.records(delivered).select(columns).join(stored.select(key), key, "left_anti").unionByName(stored)
+    return history.join(new.select(*key, F.lit(True).alias("is_current")), key, "left").fillna(False, ["is_current"])
+
+
 def model_monitoring_run(spark: SparkSession, base: str) -> DataFrame:
     """This month's monitoring record per model, appended to the history, with the three-record
     moving averages and the drift level and verdict of the combined history.
@@ -90,14 +102,7 @@ def model_monitoring_run(spark: SparkSession, base: str) -> DataFrame:
              "model_comparison": MO.compare_arms(MO.assign_arm(pop.where(F.col("pd_challenger").isNotNull())))}
     for name, table in found.items():
         sinks.append_batch(table, f"{sinks.store_folder(spark, base)}/monitoring/{name}", f"{DEFAULT_PARAMS.as_of:%Y-%m}")
-    hist = MO.latest_records(T.read_table(spark, base, "monitoring_history")).select(
-        "model_name", "monitoring_month", "psi_value", "gini_value", "coverage_ratio", "actual_dr", "predicted_dr")
-    cur = new.select("model_name", "monitoring_month", "psi_value", "gini_value", "coverage_ratio", "actual_dr",
-                     "predicted_dr")
-    # A rerun for the same month replaces the stored record.
-    combined = hist.join(cur.select("model_name", "monitoring_month"), ["model_name", "monitoring_month"],
-                         "left_anti").withColumn("is_current", F.lit(False)).unionByName(
-        cur.withColumn("is_current", F.lit(True)))
+    combined = with_earlier_runs(T.read_table(spark, base, "monitoring_history"), new, sinks.store_folder(spark, base))
     ma = MO.moving_average(combined, ["model_name"], "monitoring_month", ["psi_value", "gini_value",
                                                                           "coverage_ratio"])
     alerts = MO.drift_alerts(ma)

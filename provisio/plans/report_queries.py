@@ -11,6 +11,7 @@ from provisio.operators import lgd_model as LG
 from provisio.operators import quality as Q
 from provisio.params import DEFAULT_PARAMS
 from provisio.plans import month_end as ME
+from provisio.plans.feature_store import stored_features
 
 AS_OF = DEFAULT_PARAMS.as_of
 
@@ -88,11 +89,8 @@ def flat_capital_impact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_completeness(spark: SparkSession, base: str) -> DataFrame:
-    """Per feature date of the ledger snapshot: loans with balance, stage, segment and macro values."""
-    from provisio.plans.loan_queries import feature_refresh_ledger
-
-    f = feature_refresh_ledger(spark, base).withColumnRenamed("unemployment_rate_obs", "unemployment_rate_current")
-    return Q.feature_completeness(f)
+    """Per date of the feature store: loans with balance, stage, segment and macro values, and when they were written."""
+    return Q.feature_completeness(stored_features(spark, base))
 
 
 def portfolio_summary(spark: SparkSession, base: str) -> DataFrame:
