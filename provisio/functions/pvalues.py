@@ -57,9 +57,12 @@ def norm_two_sided(z: Column) -> Column:
 
 
 def ks_q(x: Column, terms: int = 100) -> Column:
-    """Kolmogorov tail Q(x) = 2 sum_{k>=1} (-1)^(k-1) exp(-2 k^2 x^2), as a JVM-side fold."""
+    """Kolmogorov tail Q(x) = 2 sum_{k>=1} (-1)^(k-1) exp(-2 k^2 x^2), as a JVM-side fold.
+
+    Below .2 it is 1 to twelve digits, while the series would need ever more terms.
+    """
     s = F.aggregate(
         F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
         lambda acc, k: acc + 2.0 * F.pow(F.lit(-1.0), k - 1) * F.exp(-2.0 * k * k * x * x),
     )
-    return F.when(x.isNull(), None).when(x <= 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), s)))
+    return F.when(x.isNull(), None).when(x < 0.2, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), s)))

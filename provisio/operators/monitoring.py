@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from provisio.functions import pvalues
 from provisio.functions.exprs import ladder, safe_div
 from provisio.operators.features import uniform_from_id
-from provisio.operators.ranking import auc_from_curve, class_curve, midrank_groups
+from provisio.operators.ranking import auc_from_curve, class_curve, group_edges, in_group, midrank_groups, value_counts
 
 
 def roc_points(df: DataFrame, score: str = "pd", label: str = "y") -> DataFrame:
@@ -153,20 +153,13 @@ def stability_bins(base: DataFrame, current: DataFrame, value: str, k: int = 10,
     to the next higher bin (the top bin above the base maximum).  NULL values
     get a NULL bin.
     """
-    by = list(by)
-    b = midrank_groups(base, value, k, by=by, out="bin")
-    edges = b.where(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.max(value).alias("hi"))
-    edge_arr = edges.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("hi", "bin"))).alias("_edges"))
-    v = F.col(value)
-    if by:
-        c = current.join(F.broadcast(edge_arr), by, "left")
-    else:
-        c = current.crossJoin(F.broadcast(edge_arr))
-    above = F.filter("_edges", lambda e: e["hi"] >= v)
-    c = c.withColumn("bin", F.when(v.isNull(), F.lit(None)).when(
-        F.size(above) > 0, F.element_at(above, 1)["bin"]).otherwise(F.element_at(F.col("_edges"), -1)["bin"])
-    ).drop("_edges")
-    return b, c
+    by, v = list(by), F.col(value)
+    edges = group_edges(value_counts(base, by, value), k, by)
+    c = current.join(F.broadcast(edges), by, "left") if by else current.join(F.broadcast(edges), how="left")
+    above = F.try_element_at(F.filter("edges", lambda e: e["upto"] >= v), F.lit(1))["g"]
+    first, last = (F.try_element_at("edges", F.lit(i)) for i in (1, -1))
+    c = c.withColumn("bin", F.when(v < first["least"], F.lit(0)).when(v.isNotNull(), F.coalesce(above, last["g"]))).drop("edges")
+    return in_group(base, edges, value, by, "bin"), c
 
 
 def psi_table(base_bins: DataFrame, cur_bins: DataFrame, by: Sequence[str] = (), bin_col: str = "bin",

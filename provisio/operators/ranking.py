@@ -68,15 +68,27 @@ def midrank_groups(df: DataFrame, value: str, k: int, by: Sequence[str] = (), ou
     ``midrank`` is the mean position a value occupies in ascending order (from 1)
     among the group's non-NULL values.
     """
+    edges = group_edges(value_counts(df, by, value), k, by)
+    return in_group(df, edges, value, by, out)
+
+
+def group_edges(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group, ``edges``: lowest and highest value and number of each quantile group, ascending; at most ``k`` + 1.
+
+    ``counts`` has one row per value ``_v`` with its count ``n``.
+    """
+    place = F.col("cum_n") - F.col("n") + (F.col("n") + 1) / 2.0
+    placed = running_totals(counts, by, "_v", ["n"]).select(*by, "_v", F.floor(place * k / (F.col("tot_n") + 1)).cast("int").alias("g"))
+    return placed.groupBy(*by, "g").agg(F.max("_v").alias("upto"), F.min("_v").alias("least")).groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("upto", "g", "least"))).alias("edges"))
+
+
+def in_group(df: DataFrame, edges: DataFrame, value: str, by: Sequence[str] = (), out: str = "group") -> DataFrame:
+    """The quantile group of each row, looked up in the few edges of its ``by`` group; the rows stay where they are."""
     by = list(by)
-    vc = value_counts(df, by, value)
-    rt = running_totals(vc, by, "_v", ["n"])
-    groups = rt.select(
-        *by, "_v",
-        F.floor((F.col("cum_n") - F.col("n") + (F.col("n") + 1) / 2.0) * k / (F.col("tot_n") + 1)).cast("int")
-        .alias(out),
-    )
-    return df.join(groups.withColumnRenamed("_v", value), [*by, value], "left")
+    joined = df.join(F.broadcast(edges), by, "left") if by else df.join(F.broadcast(edges), how="left")
+    found = F.try_element_at(F.filter("edges", lambda e: e["upto"] >= F.col(value)), F.lit(1))["g"]
+    return joined.withColumn(out, F.when(F.col(value).isNotNull(), found)).drop("edges")
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],

@@ -231,10 +231,10 @@ def macro_checks(cur: DataFrame, start: dt.date, end: dt.date, geo: str = "CA")
         F.count(F.lit(1)).alias("n_months"),
         F.count_if(missing_any).alias("gap_months"),
         *[F.count_if(F.col(s).isNull()).alias(f"miss_{s}") for s in CHECKED_SERIES],
-        F.count_if(all3).alias("n_rates"), F.count_if(all3 & ~((mtg > pri) & (pri > pol))).alias("bad_rates"),
-        F.count("UNEMPLOYMENT_RATE").alias("n_u"), F.count_if(out_of("UNEMPLOYMENT_RATE", 3, 15)).alias("bad_u"),
-        F.count("INFLATION_YOY").alias("n_i"), F.count_if(out_of("INFLATION_YOY", -2, 10)).alias("bad_i"),
-        F.count("WTI").alias("n_o"), F.count_if(out_of("WTI", 20, 150)).alias("bad_o"),
+        F.count_if(all3 & ~((mtg > pri) & (pri > pol))).alias("bad_rates"),
+        F.count_if(out_of("UNEMPLOYMENT_RATE", 3, 15)).alias("bad_u"),
+        F.count_if(out_of("INFLATION_YOY", -2, 10)).alias("bad_i"),
+        F.count_if(out_of("WTI", 20, 150)).alias("bad_o"),
     )
     series_fail = sum(F.when(F.col(f"miss_{s}") > 0.05 * F.col("n_months"), 1).otherwise(0)
                       for s in CHECKED_SERIES)
@@ -245,10 +245,10 @@ def macro_checks(cur: DataFrame, start: dt.date, end: dt.date, geo: str = "CA")
     rules = F.array(
         rule("no_gaps", F.col("n_months"), F.col("gap_months")),
         rule("missing_under_5pct", F.lit(len(CHECKED_SERIES)), series_fail),
-        rule("rate_order", F.col("n_rates"), F.col("bad_rates")),
-        rule("unemployment_3_15", F.col("n_u"), F.col("bad_u")),
-        rule("inflation_m2_10", F.col("n_i"), F.col("bad_i")),
-        rule("oil_20_150", F.col("n_o"), F.col("bad_o")),
+        rule("rate_order", F.col("n_months"), F.col("bad_rates")),
+        rule("unemployment_3_15", F.col("n_months"), F.col("bad_u")),
+        rule("inflation_m2_10", F.col("n_months"), F.col("bad_i")),
+        rule("oil_20_150", F.col("n_months"), F.col("bad_o")),
     )
     return agg.select(F.inline(rules)).select(
         "rule", F.col("n_checked").cast("bigint").alias("n_checked"), F.col("n_fail").cast("bigint").alias("n_fail"),

@@ -74,6 +74,8 @@ def modelling_tables(spark: SparkSession, base: str, params: RunParams, dates: l
         _LAST.update(key=key, tables={}, fits={}, stored=[])
     tables, stored = _LAST["tables"], _LAST["stored"]
     if missing := [d for d in dates if d not in tables]:
+        if T.loans(spark, base).isEmpty():
+            raise ValueError("The loan table is empty; the month-end run stops")
         loans, aggregates = T.loans(spark, base), FE.payment_aggregates(T.payments(spark, base), missing)
         if len(missing) > 1:
             aggregates = materialize(aggregates)

@@ -47,9 +47,10 @@ def pd_fit_diagnostics(spark: SparkSession, base: str, groups: int = 10) -> Data
     """Hosmer-Lemeshow test, generalised (Cox-Snell) and rescaled (Nagelkerke) R-squared, and the
     concordance statistics (c, Somers' D, gamma, tau-a) of the fitted PD model on TRAIN."""
     fit, train = _scored_train(spark, base)
-    g = midrank_groups(train.select("p", "target_default"), "p", groups, out="hl_group")
-    hl = g.groupBy("hl_group").agg(F.count(F.lit(1)).alias("n"), F.sum("target_default").alias("o"),
-                                   F.sum("p").alias("e")).collect()
+    # Defaults count with the weight that they have in the fit, on both sides of the comparison.
+    g = midrank_groups(train.select("p", "target_default", "weight"), "p", groups, out="hl_group")
+    hl = g.groupBy("hl_group").agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("target_default")).alias("o"),
+                                   F.sum(F.col("weight") * F.col("p")).alias("e")).collect()
     chi = sum((r["o"] - r["e"]) ** 2 / (r["e"] * (1 - r["e"] / r["n"])) for r in hl
               if r["e"] > 0 and r["e"] < r["n"])
     df_hl = len(hl) - 2
