@@ -20,41 +20,55 @@ from provisio.llm.license_rules import signature_rules
 from provisio.sources.tables import read_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Stands before a match; no word has it.
+MARK = "\x01"
+#: Detections that are compared one by one.
+BLOCK = 512
+FOUND_TYPE = "array<struct<start:int,back:int,rank:int,label:string,weight:double>>"
 RULE_TYPE = "array<struct<label:string,keyword:string,pattern:string,rank:int,weight:double>>"
 
 
-def _n_words(text: Column) -> Column:
-    """Number of words in a text where a blank follows every word."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-
-
 def _places(joined: Column, rule: Column) -> Column:
-    """Intervals of word positions where the rule's pattern stands, with the rule's fields."""
+    """Detections of the rule's pattern; ``back`` is the negative end, so that sorting puts longer ones first.
+
+    A mark before each match shows at which word it starts.
+    """
     pattern = F.concat(F.lit("(?<![^ ])(?:"), rule["pattern"], F.lit(") "))
     found = F.regexp_extract_all(joined, pattern, F.lit(0))
-    gaps = F.slice(F.split(joined, pattern), 1, F.size(found))
-    none = F.from_json(F.lit('{"at": 0, "places": []}'), "at int, places array<struct<start:int,end:int>>")
-
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + _n_words(pair["gap"])
-        end = start + _n_words(pair["found"])
-        place = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
-        return F.struct(end.cast("int").alias("at"), F.concat(seen["places"], F.array(place)).alias("places"))
-
-    places = F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("found")), none, step, lambda seen: seen["places"])
-    return F.transform(places, lambda p: F.struct(rule["label"].alias("label"), rule["rank"].alias("rank"),
-                                                  rule["weight"].alias("weight"), p["start"].alias("start"), p["end"].alias("end")))
-
-
-def _suppressed(one: Column, all_found: Column) -> Column:
-    inside = lambda o: (o["start"] <= one["start"]) & (o["end"] >= one["end"])
-    longer = lambda o: o["end"] - o["start"] > one["end"] - one["start"]
-    return (one["rank"] > 0) & F.exists(all_found, lambda o: (o["rank"] > 0) & inside(o) & (
-        (o["rank"] < one["rank"]) | ((o["rank"] == one["rank"]) & longer(o))))
+    marked = F.split(F.regexp_replace(joined, pattern, F.lit(f"{MARK}$0")), F.lit(" "))
+    starts = F.filter(F.transform(marked, lambda word, i: F.when(word.startswith(MARK), i)), lambda i: i.isNotNull())
+    return F.when(F.size(found) > 0, F.zip_with(starts, found, lambda start, text: F.struct(
+        start.alias("start"), (1 - start - F.size(F.split(text, F.lit(" ")))).alias("back"), rule["rank"].alias("rank"),
+        rule["label"].alias("label"), rule["weight"].alias("weight")))).otherwise(F.array().cast(FOUND_TYPE))
+
+
+def _unsuppressed(rows: DataFrame, found: str) -> DataFrame:
+    """Drops suppressed detections from the sorted array ``found``.
+
+    Whatever contains a detection sorts before it.  So each block of detections is compared within itself and with the
+    furthest end per rank of every block before, which keeps texts with very many notices fast.
+    """
+    def contains(other: Column, one: Column) -> Column:
+        reaches, longer = other["back"] <= one["back"], (other["start"] < one["start"]) | (other["back"] < one["back"])
+        return reaches & (other["start"] <= one["start"]) & (other["rank"] > 0) & (
+            (other["rank"] < one["rank"]) | ((other["rank"] == one["rank"]) & longer))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(found) / BLOCK).cast("int")), lambda b: F.slice(found, b * BLOCK + 1, BLOCK))
+    furthest = lambda block, rank: F.array_min(F.transform(F.filter(block, lambda x: x["rank"] == rank), lambda x: F.struct(x["back"], x["start"], x["rank"])))
+    tops = F.transform("_license_blocks", lambda block: F.array_compact(F.array(*(furthest(block, rank) for rank in (1, 2, 3)))))
+    known = F.transform("_license_blocks", lambda block, b: F.struct(
+        block.alias("block"), F.flatten(F.slice("_license_tops", F.lit(1), b)).alias("before")))
+    kept = F.flatten(F.transform("_license_blocks", lambda known: F.filter(known["block"], lambda one: (one["rank"] == 0) | ~(
+        F.exists(known["block"], lambda o: contains(o, one)) | F.exists(known["before"], lambda o: contains(o, one))))))
+    return rows.withColumn("_license_blocks", blocks).withColumn("_license_tops", tops).withColumn("_license_blocks", known).withColumn(
+        found, kept).drop("_license_blocks", "_license_tops")
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", words_col: str = "n_words", found_col: str = "licenses") -> DataFrame:
-    """Adds the number of words and the detections (label, rank, weight, start, end by word position) to every row."""
+    """Adds the number of words and the detections (label, rank, weight, start, end by word position) to every row.
+
+    They take the place of columns that already have these names.
+    """
     rules = signature_rules()
     all_rules = F.from_json(F.lit(json.dumps(rules)), RULE_TYPE)
     keywords = F.lit(sorted({r["keyword"] for r in rules}))
@@ -66,10 +80,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", words_col: str = "n_w
     found = F.flatten(F.transform(tried, lambda r: _places(F.col("_license_text"), r)))
     split = split.withColumn("_license_keywords", present).withColumn(
         "_license_text", F.when(F.size("_license_keywords") > 0, joined))
-    split = split.withColumn("_license_found", F.when(F.size("_license_keywords") > 0, found).otherwise(F.array().cast(
-        "array<struct<label:string,rank:int,weight:double,start:int,end:int>>")))
-    kept = F.filter("_license_found", lambda one: ~_suppressed(one, F.col("_license_found")))
-    return split.withColumn(words_col, F.size(words).cast("long")).withColumn(found_col, kept).drop(
+    split = split.withColumn("_license_found", F.when(F.size("_license_keywords") > 0, F.array_sort(found)).otherwise(F.array().cast(FOUND_TYPE)))
+    shown = F.transform("_license_found", lambda x: F.struct(x["label"], x["rank"], x["weight"], x["start"], (-x["back"]).alias("end")))
+    return _unsuppressed(split, "_license_found").withColumn(words_col, F.size(words).cast("long")).withColumn(found_col, shown).drop(
         words, "_license_keywords", "_license_text", "_license_found")
 
 

@@ -112,13 +112,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """One document of each group: the one with the smallest id.  Rows that repeat an id count once.
+    """One document of each group: the one with the smallest id, of any type.
 
-    Rows without an id are told apart by their text and stay only where no member of the group has an id.
+    Rows are told apart by id and text.  So different texts that share an id are documents of their own, rows equal in
+    both count once, and a row without an id stays only where no member of its group has one.
     """
     own = "_near_duplicate_id"
-    after_all = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_col), 3)
-    rows = docs.withColumn(own, F.coalesce(F.col(id_col).cast("long"), after_all))
+    rows = docs.withColumn(own, F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_col)))
     kept = near_duplicate_groups(rows, own, text_col, shingle_words).where(F.col(own) == F.col("component_id"))
     return rows.join(kept.select(own).distinct(), own, "left_semi").dropDuplicates([own]).drop(own)
 
