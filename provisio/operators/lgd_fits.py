@@ -176,16 +176,10 @@ def newton_fit(df: DataFrame, cols: Sequence[str], target: str, moments: Callabl
                 t /= 2
             if not accepted:
                 break
-            theta, old = cand, ll
-            ll, g, h = ll2, g2, h2
+            theta, ll, g, h = cand, ll2, g2, h2
             if np.max(np.abs(t * step)) < tol:
                 converged = True
                 break
-            # A likelihood that has stopped improving ends the search; the estimate is at (or running
-            # off towards) a boundary, so it is reported as not converged.
-            if abs(ll - old) < 1e-7 * (abs(old) + 1.0):
-                converged = bool(np.max(np.abs(g)) < 1e-4 * (abs(ll) + 1.0))
-                break
         cov = np.linalg.pinv(h)
         return {"theta": theta, "cov": cov, "se": np.sqrt(np.clip(np.diag(cov), 0, None)), "loglik": ll, "n": n,
                 "iterations": it, "converged": converged}
