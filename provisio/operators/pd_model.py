@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provisio.functions.exprs import below_ladder, clamp, ladder, nan_to_null, null_min, safe_div
-from provisio.operators.ranking import midrank_groups
+from provisio.operators.ranking import grouped_values, midrank_groups, value_counts
 
 # Master-scale rating upper bounds (inclusive) for ratings 1-19; above the last is 20.
 MASTER_SCALE_BOUNDS = (0.001, 0.002, 0.003, 0.005, 0.007, 0.01, 0.015, 0.02, 0.03, 0.045, 0.065, 0.09, 0.13,
@@ -154,25 +154,26 @@ def woe_iv(df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequ
 
     Numeric variables are cut into ``bins`` quantile groups (ties shared, NULL a
     bin of its own); categorical variables bin by value.  All variables are
-    stacked long and counted in one ``groupBy(variable, bin)``.  WOE and IV are
+    stacked long and counted per value.  WOE and IV are
     NULL for a bin with no goods or no bads; they drop out of the total.
     """
     w = F.col(weight) if weight else F.lit(1)
     num = df.select(target, w.alias("_w"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("variable"), nan_to_null(F.col(c).cast("double")).alias("value"))
         for c in numeric])).alias("kv")).select(target, "_w", "kv.variable", "kv.value")
-    num = midrank_groups(num, "value", bins, by=["variable"], out="grp")
-    num_b = num.select("variable", F.col("grp").cast("string").alias("bin"), "value", target, "_w")
+    t = F.col(target)
+    classes = {"n_bad": F.when(t == 1, F.col("_w")).otherwise(0), "n_good": F.when(t == 0, F.col("_w")).otherwise(0)}
+    # Each value carries its goods and bads, so bins add up values and no loan is looked at again.
+    binned = grouped_values(value_counts(num, ["variable"], "value", classes), bins, ["variable"]).groupBy(
+        "variable", F.col("g").cast("string").alias("bin")).agg(
+        F.min("_v").alias("min_value"), F.max("_v").alias("max_value"), *(F.sum(c).alias(c) for c in classes))
+    none = F.lit(None).cast("double")
     cat = df.select(target, w.alias("_w"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("bin")) for c in categorical
-    ])).alias("kv")).select("kv.variable", "kv.bin", F.lit(None).cast("double").alias("value"), target, "_w")
-    long = num_b.unionByName(cat)
-    t = F.col(target)
-    per_bin = long.groupBy("variable", "bin").agg(
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-        F.sum(F.when(t == 1, F.col("_w")).otherwise(0)).alias("n_bad"),
-        F.sum(F.when(t == 0, F.col("_w")).otherwise(0)).alias("n_good"),
-    )
+    ])).alias("kv")).select("kv.variable", "kv.bin", target, "_w")
+    rest = num.where("value IS NULL").select("variable", F.lit(None).cast("string").alias("bin"), target, "_w").unionByName(cat)
+    per_bin = binned.unionByName(rest.groupBy("variable", "bin").agg(*(F.sum(v).alias(c) for c, v in classes.items())).select(
+        "variable", "bin", none.alias("min_value"), none.alias("max_value"), *classes))
     wv = Window.partitionBy("variable")
     out = per_bin.withColumns({
         "b": F.col("n_bad") / F.sum("n_bad").over(wv),

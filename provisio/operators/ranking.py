@@ -72,15 +72,16 @@ def midrank_groups(df: DataFrame, value: str, k: int, by: Sequence[str] = (), ou
     return in_group(df, edges, value, by, out)
 
 
-def group_edges(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``by`` group, ``edges``: lowest and highest value and number of each quantile group, ascending; at most ``k`` + 1.
-
-    ``counts`` has one row per value ``_v`` with its count ``n``.
-    """
+def grouped_values(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """``counts`` (one row per value ``_v`` with its count ``n``) with each value's quantile group ``g`` of ``k``."""
     place = F.col("cum_n") - F.col("n") + (F.col("n") + 1) / 2.0
-    placed = running_totals(counts, by, "_v", ["n"]).select(*by, "_v", F.floor(place * k / (F.col("tot_n") + 1)).cast("int").alias("g"))
-    return placed.groupBy(*by, "g").agg(F.max("_v").alias("upto"), F.min("_v").alias("least")).groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct("upto", "g", "least"))).alias("edges"))
+    return running_totals(counts, by, "_v", ["n"]).withColumn("g", F.floor(place * k / (F.col("tot_n") + 1)).cast("int"))
+
+
+def group_edges(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group, ``edges``: lowest and highest value and number of each quantile group, ascending; at most ``k`` + 1."""
+    ends = grouped_values(counts, k, by).groupBy(*by, "g").agg(F.max("_v").alias("upto"), F.min("_v").alias("least"))
+    return ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("upto", "g", "least"))).alias("edges"))
 
 
 def in_group(df: DataFrame, edges: DataFrame, value: str, by: Sequence[str] = (), out: str = "group") -> DataFrame:
