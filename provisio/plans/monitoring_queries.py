@@ -12,6 +12,7 @@ from provisio.functions.exprs import date_lit, months_crossed, nan_to_null
 from provisio.operators import monitoring as MO
 from provisio.operators import pd_model as PD
 from provisio.params import DEFAULT_PARAMS
+from provisio.session import materialize
 from provisio.sources import tables as T
 
 AS_OF = DEFAULT_PARAMS.as_of
@@ -78,7 +79,8 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score_psi(spark: SparkSession, base: str) -> DataFrame:
     """Population stability of challenger PD, TRAIN-era against recent originations, on base deciles."""
-    b, c = _split(_labelled(spark, base, keep_null_flag=True).select("pd", "origination_date"))
+    # Ranks read the scores several times; they are joined to their loans once.
+    b, c = _split(materialize(_labelled(spark, base, keep_null_flag=True).select("pd", "origination_date")))
     bb, cb = MO.stability_bins(b, c, "pd")
     t = MO.psi_table(bb, cb)
     return t.select(
