@@ -133,11 +133,15 @@ def score_texts(texts: list[str | None], names: list[str], chances: np.ndarray,
 
 
 def train_languages(docs: DataFrame, vocabulary: str) -> tuple[list[str], np.ndarray] | None:
-    """Fits on at most TRAINING_DOCUMENTS of the given rows per non-null ``lang``; None if there are none."""
+    """Fits on at most TRAINING_DOCUMENTS of the given rows per non-null ``lang``; None if there are none.
+
+    Of several texts under one id and language the smallest trains.
+    """
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_DOCUMENTS)
-    rows = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).where("text IS NOT NULL").select("doc_id", "lang", "text").collect()
+    texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+    rows = texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))
     return fit_languages([r["text"] for r in rows], [r["lang"] for r in rows], vocabulary) if rows else None
 

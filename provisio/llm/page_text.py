@@ -17,7 +17,7 @@ import html
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -33,6 +33,7 @@ TOKEN = re.compile(
     re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
+ID = re.compile(r"""(?:^|\s)id\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol p pre search section
@@ -47,6 +48,11 @@ cookies copyright disclaimer discussion footer gdpr header login masthead menu m
 notice notification pagination popup privacy promo promotion recommended related replies respond search share sharing
 shoutbox sidebar signup social sponsor sponsored subscribe subscription tags toolbar widget widgets banner complementary
 contentinfo""".split()
+#: Those of the words that can just as well be what a part of the article is about.  They say nothing in an id that repeats
+#: the heading over running text, as in ``<section id="related-work"><h2>Related work</h2>``.
+TOPICS = frozenset("""advertisement advertising banner discussion navigation notification privacy promotion recommended
+related search sharing social sponsor tags""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_NAMES = "article articlebody content entry main post story".split()
 #: Elements that hold the whole page.
@@ -67,7 +73,7 @@ def parse_page(page: str) -> tuple[list[Node], list[list[tuple[int, str]]]]:
     """Elements in page order, and blocks of text.  The parts of a block come with the element that each stands in: its
     own, or an inline element whose names say that it is hidden or beside the article."""
     nodes, blocks, parts = [Node(-1, "html", ())], [], []
-    open_tags, opened, here, at = [("html", 0)], defaultdict(int), 0, 0
+    open_tags, opened, here, at, topics = [("html", 0)], defaultdict(int), 0, 0, {}
 
     def close_block() -> None:
         if not parts:
@@ -126,13 +132,38 @@ def parse_page(page: str) -> tuple[list[Node], list[list[tuple[int, str]]]]:
                 pop_to(depth)
             names = _names(m["attributes"]) + ("hidden",) * bool(HIDDEN.search(m["attributes"]))
             here = _add(nodes, here, tag, names)
+            if not TOPICS.isdisjoint(names) and (named := ID.search(m["attributes"])):
+                topics[here] = [w.lower() for w in NAME_PART.findall(named[named.lastindex])]
             open_tags.append((tag, here))
             opened[tag] += 1
     parts.append((here, page[at:]))
     close_block()
+    if topics:
+        _forget_topics(nodes, blocks, topics)
     return nodes, blocks
 
 
+def _forget_topics(nodes: list[Node], blocks: list[list[tuple[int, str]]], ids: dict[int, list[str]]) -> None:
+    """Takes topic words out of the names of article parts whose id (by element) repeats the heading over running text."""
+    headings, inside = defaultdict(str), []
+    for owner, text in chain.from_iterable(blocks):
+        if nodes[owner].tag in HEADINGS:
+            headings[owner] += text
+    for node in nodes:
+        inside.append(node.parent >= 0 and inside[node.parent] or node.tag in ARTICLE_TAGS or any(n in ARTICLE_NAMES for n in node.names))
+    letters, linked = [n.letters for n in nodes], [n.linked for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        letters[nodes[i].parent] += letters[i]
+        linked[nodes[i].parent] += linked[i]
+    for i, words in ids.items():
+        heading = i if nodes[i].tag in HEADINGS else next(iter(nodes[i].children), i)
+        below = i + 1 if heading == i else i
+        if inside[nodes[i].parent] and below < len(nodes) and 2 * linked[below] < letters[below] > letters[heading] * (below == i) and [
+                w.lower() for w in NAME_PART.findall(headings[heading])] == words:
+            left = Counter(nodes[i].names) - Counter(w for w in words if w in TOPICS)
+            nodes[i].names = tuple(left.elements())
+
+
 def _add(nodes: list[Node], parent: int, tag: str, names: tuple[str, ...]) -> int:
     nodes.append(Node(parent, tag, names))
     nodes[parent].children.append(len(nodes) - 1)

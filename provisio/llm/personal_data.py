@@ -44,9 +44,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What stands between a cue and its value: the quote that ends a name, a word for "number", a sign, the opening quote.
 ANNOUNCED = re.compile(r"""(?![A-Za-z0-9])["']?(?:(?:[\s-]{0,3}(?:number|no|nr)\b|(?<=no))\.?)?\s{0,3}(?::?=>?|:|\#|is\b)?\s{0,3}["']?""", re.I)
+#: A value that only a blank parts from its cue must have such a piece, or else it is taken for the next word.
+MIXED = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{8,}|[0-9]{12,}")
 VALUES = {
     "key": re.compile(r"[A-Za-z0-9_/+~-](?:[A-Za-z0-9_/+~-]|\.(?=[A-Za-z0-9_-])){7,}={0,2}"),
-    "password": re.compile(r"""[^\s"'<>,;()\[{][^\s"'<>,;]{6,}[^\s"'<>,;.:!?)\]}]"""),
+    "password": re.compile(r"""[^\s"'<>,;()\[{][^\s"'<>,;]{4,}[^\s"'<>,;.:!?)\]}]"""),
     "iban": re.compile(r"[A-Z]{2}[0-9]{2}(?:[ \xa0-]?[A-Z0-9]){11,30}", re.I),
     "number": re.compile(r"(?=(?:[ .-]?[0-9]){8})[0-9]{2,}(?:[ .-][0-9]{2,})*(?![A-Za-z0-9_/+-])|[A-Za-z0-9_/+-]{8,}|[A-Za-z0-9]{6,7}(?![A-Za-z0-9])"),
 }
@@ -112,6 +114,8 @@ def _identifier(text: str, form: str, at: int) -> tuple[int, int] | None:
     if form == "iban":
         end = _account_end(text, *m.span())
         return end and (m.start(), end)
+    if form in ("key", "password") and gap[0].isspace() and not MIXED.search(m[0]):
+        return None
     return m.span() if any("0" <= c <= "9" for c in m[0]) else None
 
 

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from provisio.llm.slices import text_slices
@@ -25,8 +26,9 @@ from provisio.sources.tables import read_table
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
 #: A document stays if its calibrated probability of being good reaches this.
 MIN_PROBABILITY = 0.3
-#: Labelled documents read for training at most, chosen by a hash of their id; one in four calibrates.
-TRAINING_DOCUMENTS, CALIBRATION_SHARE = 4000, 4
+#: Labelled documents read for training at most, chosen by a hash of their id, and their characters in all; one in four
+#: calibrates.
+TRAINING_DOCUMENTS, TRAINING_CHARACTERS, CALIBRATION_SHARE = 4000, 50_000_000, 4
 HASH_BITS, EPOCHS, STEP = 18, 12, 0.5
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -35,6 +37,8 @@ IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 IN_WORD = ~IS_SPACE & ((np.arange(256) < 0x80) | (np.arange(256) > 0xBF))
 HAS_WORD = re.compile(r"[^\x20\x09-\x0D]")
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes for which 64-bit numbers are held at once, which bounds the memory of very long texts.
+BYTES_AT_ONCE = 1 << 21
 
 
 class Batch:
@@ -55,23 +59,28 @@ class Batch:
         ends = ~space
         ends[:-1] &= space[1:]
         ends[inner - 1] = ~space[inner - 1]
-        self.word_edges = np.concatenate(([0], np.cumsum(begins)))[self.edges]
         starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        self.word_edges = np.searchsorted(starts, self.edges)
         self.words = self._numbers(starts, stops)
 
     def _numbers(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each word's bytes, from a prefix sum of byte hashes weighted by position in the word."""
-        if not len(starts):
-            return np.empty(0, np.uint64)
-        place = np.arange(len(self.data), dtype=np.int64)
-        owner = np.repeat(starts, np.diff(np.append(starts, len(self.data))))
-        place[starts[0]:] -= owner
-        value = _scramble((place.astype(np.uint64) << np.uint64(8)) + self.data)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)))
-        return _scramble(total[stops] - total[starts])
-
-    def count(self, flags: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate(([0], np.cumsum(flags)))[self.edges])
+        sums = np.zeros(len(starts), np.uint64)
+        for low in range(0, len(self.data), BYTES_AT_ONCE):
+            high = min(low + BYTES_AT_ONCE, len(self.data))
+            here = slice(np.searchsorted(stops, low, side="right"), np.searchsorted(starts, high))
+            if here.start == here.stop:
+                continue
+            begin, end = np.maximum(starts[here], low), np.minimum(stops[here], high)
+            place = np.arange(begin[0], high) - np.repeat(starts[here], np.diff(np.append(begin, high)))
+            value = _scramble((place.astype(np.uint64) << np.uint64(8)) + self.data[begin[0]:high])
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)))
+            sums[here] += total[end - begin[0]] - total[begin - begin[0]]
+        return _scramble(sums)
+
+    def count(self, kind: np.ndarray) -> np.ndarray:
+        """Bytes of a kind (a flag for each of the 256) in every text."""
+        return np.array([np.count_nonzero(kind[self.data[a:b]]) for a, b in zip(self.edges, self.edges[1:])], np.int64)
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -109,8 +118,8 @@ def duplicate_lines(text: str) -> int:
 def text_statistics(batch: Batch) -> dict[str, np.ndarray]:
     """The columns of STATS for every text of a batch."""
     return {
-        "n_words": np.diff(batch.word_edges), "word_chars": batch.count(IN_WORD[batch.data]),
-        "n_symbols": batch.count(IS_SYMBOL[batch.data]),
+        "n_words": np.diff(batch.word_edges), "word_chars": batch.count(IN_WORD),
+        "n_symbols": batch.count(IS_SYMBOL),
         "n_dup_lines": np.array([duplicate_lines(t) for t in batch.texts.to_pylist()], np.int64),
         "n_repeat_words": repeated_words(batch),
     }
@@ -138,19 +147,22 @@ def hashed_features(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
     runs = batch.data.astype(np.uint32)
     for i in (1, 2, 3):
         runs[:-i] |= batch.data[i:].astype(np.uint32) << np.uint32(8 * i)
-    out.append(_within_texts((runs * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS), batch.edges, 4))
+    runs *= np.uint32(2654435761)
+    runs >>= np.uint32(32 - HASH_BITS)
+    out.append(_within_texts(runs, batch.edges, 4))
     return out
 
 
-def _sums(weights: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate(([0.0], np.cumsum(weights)))[edges])
+def _sums(weights: np.ndarray, features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Total weight of each text's features; a text's total does not depend on the texts around it."""
+    return np.array([weights[features[a:b]].sum(dtype=float) for a, b in zip(edges, edges[1:])])
 
 
 def raw_scores(batch: Batch, weights: np.ndarray) -> np.ndarray:
     """Linear score of each text: the mean weight of its features per family, plus the bias."""
-    score = np.full(len(batch.edges) - 1, weights[-1, 0])
+    score, columns = np.full(len(batch.edges) - 1, weights[-1, 0], float), np.ascontiguousarray(weights[:-1].T)
     for family, (features, edges) in enumerate(hashed_features(batch)):
-        score += _sums(weights[:-1, family][features], edges) / np.maximum(np.diff(edges), 1)
+        score += _sums(columns[family], features, edges) / np.maximum(np.diff(edges), 1)
     return score
 
 
@@ -204,12 +216,17 @@ def fit_quality(texts: list[str], good: np.ndarray) -> tuple[np.ndarray, float,
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float] | None:
-    """Fits on at most TRAINING_DOCUMENTS labelled documents, the same ones in every run."""
+    """Fits on at most TRAINING_DOCUMENTS labelled documents of at most TRAINING_CHARACTERS, the same ones in every run.
+
+    Of several texts under one id the smallest trains.
+    """
     chosen = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_DOCUMENTS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
+    texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    so_far = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(W.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    texts = texts.withColumn("so_far", so_far).where(F.col("so_far") <= TRAINING_CHARACTERS).drop("so_far")
+    rows = texts.join(F.broadcast(chosen), "doc_id").collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"] or "", r["quality"]))
-    rows = rows[:TRAINING_DOCUMENTS]
     return fit_quality([r["text"] or "" for r in rows], np.array([r["quality"] for r in rows]))
 
 

@@ -1,12 +1,15 @@
 """Corpus operators against plain brute-force versions, on the documents table and on made-up odd rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -94,6 +97,8 @@ def test_masking_replaces_only_personal_data():
     ("API key: 0a1b2c3d4e5f, apiKey=0a1b2c3d4e5f", "API key: <identifier>, apiKey=<identifier>"),
     ('{"Api_Key": "0a1b2c3d4e5f", "accessToken": "0a1b2c3d4e5f=="}', '{"Api_Key": "<identifier>", "accessToken": "<identifier>"}'),
     ("passWord: tr0ub4dor&3x!z", "passWord: <identifier>"),
+    ("password: hunter2, Bearer 0a1b2c3d4e5f", "password: <identifier>, Bearer <identifier>"),
+    ("The token limit-4096 and password reset-2fa pages", "The token limit-4096 and password reset-2fa pages"),
     ("SSN 078 05 1120, Passport No. C01X00T47", "SSN <identifier>, Passport No. <identifier>"),
     ("Account number: 1234 5678 9012 now", "Account number: <identifier> now"),
     ("The secret. Version2024 of the tokenizer2000x is no password protection", "The secret. Version2024 of the tokenizer2000x is no password protection"),
@@ -272,6 +277,15 @@ def test_quality_statistics_match_plain_counts(spark, folder):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_quality_numbers_do_not_depend_on_how_bytes_are_read(monkeypatch):
+    texts = pa.array([t for t in ODD_TEXTS if len(t or "") < 5000] + ["ab cd  e\n" * 40, "x" * 100])
+    whole = quality.Batch(texts)
+    monkeypatch.setattr(quality, "BYTES_AT_ONCE", 7)
+    parts = quality.Batch(texts)
+    assert (whole.words == parts.words).all() and (whole.word_edges == parts.word_edges).all()
+    assert len(set(whole.words.tolist())) == len({w for t in texts.to_pylist() for w in re.findall(WORD, t or "")})
+
+
 def test_quality_features_do_not_depend_on_the_other_texts():
     import pyarrow as pa
 
@@ -363,6 +377,9 @@ PAGES = {  # Invented pages.
     "<article><p>A<script>var x='</p>'</script>B</p><!-- no --><style>p{}</style><p hidden>secret</p></article>": "AB",
     '<article><p>Text <span class="ad">Buy <b>now</b></span> more</p><p>One<i hidden>x</i> two <a class="share" href=x>Share</a></p></article>': "Text more\n\nOne two",
     '<body>Text of the page <span class="ad">Buy</span> goes on here.</body>': "Text of the page goes on here.",
+    "<article><h2 id='search'>Search</h2><p>How words are found in long texts.</p><section id=related-work><h2>Related work</h2><p>Others tried this "
+    "before us, as the tags of old books show.</p></section><section id='related'><h2>Related</h2><p><a href=x>Another story</a></p></section></article>":
+        "Search\n\nHow words are found in long texts.\n\nRelated work\n\nOthers tried this before us, as the tags of old books show.",
     "<article><p>One<svg/> two <svg class='a>b' d=\"M0\" /> three<svg><text>no</text><svg/></svg></p><p><title-text>Four</title-text></p></article>": "One two three\n\nFour",
 }
 
@@ -377,6 +394,25 @@ def test_main_text_of_small_pages(spark, sf001):
     assert page_text.main_text("<div>" * 20000 + "deep", *model) is not None
 
 
+def test_content_marginals_match_full_enumeration():
+    rng = random.Random(4)
+    for _ in range(30):
+        nodes = [page_text.Node(-1, "html", ())]
+        for _ in range(rng.randint(0, 7)):
+            page_text._add(nodes, rng.randrange(len(nodes)), rng.choice(["p", "div", "body", "nav"]), ())
+        odds = {f"tag {t}": rng.uniform(-3, 3) for t in ("p", "div", "nav", "body")}
+        steps = [[1 - p, p] for p in (rng.random() for _ in range(3))]
+        total, content = 0.0, [0.0] * len(nodes)
+        for states in product((0, 1), repeat=len(nodes) - 1):
+            states, weight = (0, *states), 1.0
+            for node, state in zip(nodes[1:], states[1:]):
+                weight *= 1 / (1 + math.exp(-odds[f"tag {node.tag}"] * (1 if state else -1)))
+                weight *= steps[2 if nodes[node.parent].tag in page_text.FRAME else states[node.parent]][state]
+            total += weight
+            content = [c + weight * s for c, s in zip(content, states)]
+        assert page_text.content_marginals(nodes, odds, steps) == pytest.approx([c / total for c in content])
+
+
 def test_main_text_is_the_article_of_every_page(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     import html
