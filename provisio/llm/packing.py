@@ -29,7 +29,7 @@ from provisio.sources.tables import read_table
 
 SEQUENCE_TOKENS, END_TOKEN = 2048, 0
 #: Groups of large lengths, and the share of a sequence above which a piece counts as large.
-GROUPS, LARGE_SHARE = 128, 1 / 4
+GROUPS, LARGE_SHARE = 256, 1 / 3
 #: Documents of one length are numbered in this many parts, so a common length is spread over as many tasks.
 NUMBERED_PARTS = 256
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
