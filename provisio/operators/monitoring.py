@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provisio.functions import pvalues
@@ -109,38 +109,39 @@ def t_test(df: DataFrame, value: str = "pd", label: str = "y") -> DataFrame:
 
 
 def placement_values(df: DataFrame, score: str, label: str) -> DataFrame:
-    """Per-loan DeLong placement value of ``score``: for a positive, the share of negatives it beats
-    (ties half); for a negative, the share of positives that beat it."""
-    curve = class_curve(df, score, label)
-    per_value = curve.select(
-        F.col("score").alias(score),
-        safe_div(F.col("lt0") + 0.5 * F.col("n0"), F.col("tot0")).alias("_v10"),
-        safe_div(F.col("tot1") - F.col("lt1") - F.col("n1") + 0.5 * F.col("n1"), F.col("tot1")).alias("_v01"),
-    )
-    j = df.join(per_value, score, "left")
-    return j.withColumn(f"plc_{score}", F.when(F.col(label) == 1, F.col("_v10")).otherwise(F.col("_v01"))).drop(
-        "_v10", "_v01")
+    """Per distinct score its DeLong placement values: the share of negatives that a positive with it beats (``beats``) and
+    the share of positives that beat a negative with it (``beaten``), ties half."""
+    return class_curve(df, score, label).select(
+        F.col("score").alias(score), safe_div(F.col("lt0") + 0.5 * F.col("n0"), F.col("tot0")).alias("beats"),
+        safe_div(F.col("tot1") - F.col("lt1") - 0.5 * F.col("n1"), F.col("tot1")).alias("beaten"))
 
 
 def delong(df: DataFrame, score_a: str, score_b: str, label: str = "y") -> DataFrame:
-    """DeLong et al. (1988) comparison of two correlated AUCs on the same loans."""
+    """DeLong et al. (1988) comparison of two correlated AUCs on the same loans.
+
+    Loans alike in both scores and the outcome are counted first, so that only these counts meet the placement values.
+    """
     d = df.where(F.col(score_a).isNotNull() & F.col(score_b).isNotNull() & F.col(label).isNotNull())
-    d = placement_values(placement_values(d, score_a, label), score_b, label)
-    pa, pb, y = F.col(f"plc_{score_a}"), F.col(f"plc_{score_b}"), F.col(label)
-    one = d.agg(
-        F.count_if(y == 1).alias("m"), F.count_if(y == 0).alias("n"),
-        F.avg(F.when(y == 1, pa)).alias("auc_a"), F.avg(F.when(y == 1, pb)).alias("auc_b"),
-        F.var_samp(F.when(y == 1, pa)).alias("s10a"), F.var_samp(F.when(y == 0, pa)).alias("s01a"),
-        F.var_samp(F.when(y == 1, pb)).alias("s10b"), F.var_samp(F.when(y == 0, pb)).alias("s01b"),
-        F.covar_samp(F.when(y == 1, pa), F.when(y == 1, pb)).alias("c10"),
-        F.covar_samp(F.when(y == 0, pa), F.when(y == 0, pb)).alias("c01"),
-    )
-    m, n = F.col("m").cast("double"), F.col("n").cast("double")
-    var_a = F.col("s10a") / m + F.col("s01a") / n
-    var_b = F.col("s10b") / m + F.col("s01b") / n
-    cov = F.col("c10") / m + F.col("c01") / n
-    z = safe_div(F.col("auc_a") - F.col("auc_b"), F.sqrt(var_a + var_b - 2 * cov))
-    out = one.select("auc_a", "auc_b", F.sqrt(var_a).alias("se_a"), F.sqrt(var_b).alias("se_b"), z.alias("z"))
+    cells = d.groupBy(score_a, score_b, (F.col(label) == 1).alias("positive")).agg(F.count("*").alias("n"))
+    for score, out in ((score_a, "a"), (score_b, "b")):
+        placed = F.when(F.col("positive"), F.col("beats")).otherwise(F.col("beaten"))
+        # Measured from the middle, squares lose no digits to the mean.
+        cells = cells.join(placement_values(d, score, label), score).withColumn(out, placed - 0.5).drop("beats", "beaten")
+    a, b, n = F.col("a"), F.col("b"), F.col("n")
+    sums = {"n": n, "a": n * a, "b": n * b, "aa": n * a * a, "bb": n * b * b, "ab": n * a * b}
+    one = cells.agg(*(F.coalesce(F.sum(F.when(F.col("positive") == side, x)), F.lit(0)).cast("double").alias(f"{k}{int(side)}")
+                      for side in (True, False) for k, x in sums.items()))
+
+    def spread(x: str, y: str, side: int) -> Column:
+        """Sample covariance of two placement values among one class, over the number of its loans."""
+        size = F.col(f"n{side}")
+        return safe_div(F.col(f"{x}{y}{side}") - safe_div(F.col(f"{x}{side}") * F.col(f"{y}{side}"), size), size * (size - 1))
+
+    auc_a, auc_b = (safe_div(F.col(f"{x}1"), F.col("n1")) + 0.5 for x in "ab")
+    var_a, var_b, cov = (spread(x, y, 1) + spread(x, y, 0) for x, y in ("aa", "bb", "ab"))
+    z = safe_div(auc_a - auc_b, F.sqrt(F.greatest(F.lit(0.0), var_a + var_b - 2 * cov)))
+    out = one.select(auc_a.alias("auc_a"), auc_b.alias("auc_b"), F.sqrt(F.greatest(F.lit(0.0), var_a)).alias("se_a"),
+                     F.sqrt(F.greatest(F.lit(0.0), var_b)).alias("se_b"), F.when((var_a + var_b - 2 * cov).isNotNull(), z).alias("z"))
     return out.withColumn("p_value", pvalues.norm_two_sided(F.col("z")))
 
 

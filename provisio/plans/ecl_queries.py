@@ -33,25 +33,25 @@ def _history(spark, base, n=2):
 
 def exposure_at_default(spark: SparkSession, base: str) -> DataFrame:
     """Current exposure per loan (annuity balance, linear run-off, drawn plus converted undrawn)."""
-    md = ME.modelling_table(spark, base)
+    md = ME.whole_book(spark, base)
     return EC.exposure(md).select("loan_id", "ead")
 
 
 def exposure_projection(spark: SparkSession, base: str) -> DataFrame:
     """Exposure in each of the next five years per loan."""
-    md = ME.modelling_table(spark, base)
+    md = ME.whole_book(spark, base)
     return EC.project_exposure(EC.exposure(md)).select("loan_id", "ead_by_year")
 
 
 def ecl_overlays(spark: SparkSession, base: str) -> DataFrame:
     """Compounding management overlay factor per loan with the reasons that apply."""
-    md = ME.modelling_table(spark, base)
+    md = ME.whole_book(spark, base)
     return EC.overlays(md).select("loan_id", "overlay_factor", F.col("overlay_reasons").alias("reasons"))
 
 
 def lgd_segment(spark: SparkSession, base: str) -> DataFrame:
     """LGD segment of every loan and its cured flag."""
-    return LG.lgd_segment(ME.modelling_table(spark, base)).select("loan_id", "lgd_segment", "cured")
+    return LG.lgd_segment(ME.whole_book(spark, base)).select("loan_id", "lgd_segment", "cured")
 
 
 def defaulted_loans(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +75,7 @@ def lgd_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def collateral_lgd(spark: SparkSession, base: str) -> DataFrame:
     """Collateral value and LGD of each secured loan."""
-    md = ME.modelling_table(spark, base)
+    md = ME.whole_book(spark, base)
     return LG.collateral_lgd(md.where(F.col("product").isin(*LG.SECURED))).select(
         "loan_id", "collateral_value", "collateral_lgd")
 

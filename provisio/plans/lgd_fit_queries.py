@@ -1,6 +1,6 @@
-"""LGD regression jobs on the defaulted population: beta regression and truncated-normal regression.
+"""LGD regression jobs on the defaulted population and on closed defaults: beta and truncated-normal regression.
 
-Both fits are reported as parameter tables; the LGD used downstream stays the
+The fits are reported as parameter tables; the LGD used downstream stays the
 segment and collateral LGD of the month-end run.
 """
 
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from provisio.operators import lgd_fits as LF
 from provisio.operators import lgd_model as LG
+from provisio.operators.features import impute_and_clamp, standardize_codes
 from provisio.plans import month_end as ME
+from provisio.plans.run_queries import observed_lgd
+from provisio.session import materialize
+from provisio.sources import tables as T
 
 BETA_TERMS = ("ltv", "score_100", "is_mortgage", "is_auto", "is_card", "is_heloc", "region_on_bc", "region_ab_sk",
               "log_months")
+OBSERVED_TERMS = ("booked_lgd", "log_exposure", "years_on_book", "score_100", "ltv")
 TRUNC_TERMS = ("ltv", "credit_score", "months_since_default")
 
 
@@ -46,6 +51,23 @@ def beta_lgd_fit(spark: SparkSession, base: str) -> DataFrame:
     return LF.coefficient_frame(spark, ["intercept", *terms, "log_phi"], fit)
 
 
+def observed_lgd_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Beta regression of the losses observed on closed defaults on what was known at default.
+
+    The terms are the LGD booked then, the log of the exposure, years since origination, score/100 and LTV.  Observed
+    losses of 0 and 1 are moved in by .0001, as in ``beta_lgd_fit``.
+    """
+    losses = observed_lgd(spark, base).where("observed_lgd IS NOT NULL AND booked_lgd IS NOT NULL AND NOT isnan(booked_lgd)")
+    loans = impute_and_clamp(standardize_codes(T.loans(spark, base))).select("loan_id", "orig_date", "ltv", "score")
+    d = losses.join(loans, "loan_id").where(F.col("orig_date").isNotNull()).select(
+        "booked_lgd", F.log("exposure_at_default").alias("log_exposure"), "ltv", (F.col("score") / 100.0).alias("score_100"),
+        (F.datediff("default_date", "orig_date") / 365.25).alias("years_on_book"), (0.9998 * F.col("observed_lgd") + 0.0001).alias("y"))
+    d = materialize(d)
+    terms = _present(d, OBSERVED_TERMS)
+    fit = LF.newton_fit(d, terms, "y", LF.beta_moments, np.zeros(len(terms) + 2))
+    return LF.coefficient_frame(spark, ["intercept", *terms, "log_phi"], fit)
+
+
 def truncated_lgd_fit(spark: SparkSession, base: str) -> DataFrame:
     """Normal regression of LGD truncated to [0, 1] on LTV, raw credit score and months since default."""
     # The score enters in hundreds for conditioning; its estimate is reported per raw point.

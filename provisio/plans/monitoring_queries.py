@@ -59,7 +59,8 @@ def auc_comparison(spark: SparkSession, base: str) -> DataFrame:
     """DeLong test of challenger PD against inverted credit score on the same loans."""
     d = _labelled(spark, base).where(F.col("credit_score").isNotNull()).withColumn(
         "neg_score", (-F.col("credit_score")).cast("double"))
-    return MO.delong(d, "pd", "neg_score").select("auc_a", "auc_b", "se_a", "se_b", "z", "p_value")
+    # Both scores' curves and the comparison read the rows.
+    return MO.delong(materialize(d.select("pd", "neg_score", "y")), "pd", "neg_score").select("auc_a", "auc_b", "se_a", "se_b", "z", "p_value")
 
 
 def association_measures(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provisio.functions.exprs import end_of_day_ntz
 from provisio.operators import ecl as EC
 from provisio.operators import features as FE
 from provisio.operators import lgd_model as LG
@@ -44,8 +43,8 @@ def month_ends_before(as_of: dt.date, n: int) -> list[dt.date]:
 
 
 def loans_on_book(loans: DataFrame, as_of: dt.date) -> DataFrame:
-    """Loans originated on or before ``as_of`` (end of day)."""
-    return loans.where(F.col("origination_date") < end_of_day_ntz(as_of))
+    """Clean loans originated on or before ``as_of``."""
+    return loans.where(F.col("orig_date") <= F.lit(as_of))
 
 
 # The modelling tables built last (by date), their fitted models, what they were built from, and all that is stored for them.
@@ -62,6 +61,8 @@ def _source_files(spark: SparkSession, base: str) -> list[tuple]:
 def modelling_tables(spark: SparkSession, base: str, params: RunParams, dates: list[dt.date]) -> dict[dt.date, DataFrame]:
     """Loans on the book with their features and scorecard points at each date, from one pass over the payments.
 
+    ``whole_book`` has the same of all loans, also those originated after the date.
+
     The tables are materialised because fits and scoring read them repeatedly.  The next call gets the same tables if
     parameters and source files are unchanged; otherwise the old ones are released.
     """
@@ -71,7 +72,7 @@ def modelling_tables(spark: SparkSession, base: str, params: RunParams, dates: l
             for table in _LAST["stored"]:
                 table.unpersist()
         _LAST.clear()
-        _LAST.update(key=key, tables={}, fits={}, stored=[])
+        _LAST.update(key=key, tables={}, books={}, fits={}, stored=[])
     tables, stored = _LAST["tables"], _LAST["stored"]
     if missing := [d for d in dates if d not in tables]:
         if T.loans(spark, base).isEmpty():
@@ -82,9 +83,10 @@ def modelling_tables(spark: SparkSession, base: str, params: RunParams, dates: l
             stored.append(aggregates)
         for d in missing:
             at_date = aggregates.where(F.col("as_of") == F.lit(d)).drop("as_of")
-            features = FE.model_dataset(loans_on_book(loans, d), at_date, replace(params, as_of=d))
-            tables[d] = materialize(PD.encode_scorecard(features))
-            stored.append(tables[d])
+            features = FE.model_dataset(loans, at_date, replace(params, as_of=d))
+            _LAST["books"][d] = materialize(PD.encode_scorecard(features))
+            tables[d] = loans_on_book(_LAST["books"][d], d)
+            stored.append(_LAST["books"][d])
     return {d: tables[d] for d in dates}
 
 
@@ -93,6 +95,12 @@ def modelling_table(spark: SparkSession, base: str, params: RunParams = DEFAULT_
     return modelling_tables(spark, base, params, [params.as_of])[params.as_of]
 
 
+def whole_book(spark: SparkSession, base: str, params: RunParams = DEFAULT_PARAMS) -> DataFrame:
+    """The modelling table of every loan of the master at the run date, whenever it was originated."""
+    modelling_table(spark, base, params)
+    return _LAST["books"][params.as_of]
+
+
 def fit_pd(md: DataFrame) -> logit.LogitFit:
     """Weighted logit of the default target on the scorecard points, mob and recent delinquency, on TRAIN."""
     date = next((d for d, table in _LAST.get("tables", {}).items() if table is md), None)

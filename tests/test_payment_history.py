@@ -81,3 +81,17 @@ def test_panel_knows_only_what_was_loaded(spark):
     got = delinquency.observation_panel(loans, rows, [dt.date(2024, 6, 30)]).orderBy("loan_id").collect()
     assert [(r.loan_id, r.n_payments, r.last_dpd, r.max_dpd_12m, r.default_12m) for r in got] == [
         ("A", 1, 30, 30, 1), ("B", 2, None, None, None), ("E", 2, 0, 0, 0)]
+
+
+def test_features_as_known_at_the_closing_differ_where_later_loads_changed_them(spark):
+    loans = spark.createDataFrame([(x, "c", dt.datetime(2024, 1, 1), "AUTO", "ON", 100.0, 0.05, 700, 1.0, 0.5, 0) for x in "ABCD"],
+                                  "loan_id string, customer_id string, origination_date timestamp_ntz, product_type string, province string, original_amount double, "
+                                  "interest_rate double, credit_score int, annual_income double, loan_to_value double, default_flag int")
+    rows = [(1, "A", "2025-05-31", 0, "2025-06-02"), (2, "B", "2025-05-31", 0, "2025-06-02"), (3, "B", "2025-06-30", 120, "2025-07-20"),
+            (4, "C", "2025-06-30", 95, "2025-07-01"), (5, "C", "2025-06-30", 5, "2025-08-01"), (6, "A", "2025-07-31", 99, "2025-07-02")]
+    got = payment_ledger.restated_features(loans, payments(spark, rows + rows[:1]), AS_OF, dt.date(2025, 7, 5)).orderBy("loan_id").collect()
+    assert [(r.n_payments_known, r.n_payments_now) for r in got] == [(1, 1), (1, 2), (1, 1), (0, 0)]
+    assert [(r.current_dpd_known, r.current_dpd_now) for r in got] == [(0, 0), (0, 120), (95, 5), (0, 0)]
+    assert [(r.stage_known, r.stage_now) for r in got] == [(1, 1), (1, 3), (3, 1), (1, 1)]
+    assert [(r.balance_known, r.balance_now) for r in got] == [(90.0, 90.0), (90.0, 80.0), (90.0, 90.0), (None, None)]
+    assert [r.restated for r in got] == [False, True, True, False]

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +91,20 @@ def test_auc_comparison_and_association(spark):
     assert found["gamma"] == pytest.approx(0.6) and found["tau_b"] == found["pearson"] == pytest.approx(1 / 3) and found["lambda_c_r"] == pytest.approx(1 / 3)
 
 
+def test_auc_standard_errors_match_pairwise_comparisons(spark):
+    rng = random.Random(2)
+    rows = [(rng.randint(0, 5) + y, rng.randint(0, 8) + y / 2, y) for y in (rng.randint(0, 1) for _ in range(80))]
+    found = MO.delong(spark.createDataFrame([(float(a), float(b), y) for a, b, y in rows], "a double, b double, y int"), "a", "b").first()
+    good, bad = [r for r in rows if r[2]], [r for r in rows if not r[2]]
+    wins = lambda p, n, k: (p[k] > n[k]) + (p[k] == n[k]) / 2
+    over_bad = [[statistics.mean(wins(p, n, k) for n in bad) for p in good] for k in (0, 1)]
+    over_good = [[statistics.mean(wins(p, n, k) for p in good) for n in bad] for k in (0, 1)]
+    spread = lambda i, j: statistics.covariance(over_bad[i], over_bad[j]) / len(good) + statistics.covariance(over_good[i], over_good[j]) / len(bad)
+    auc = [statistics.mean(x) for x in over_bad]
+    z = (auc[0] - auc[1]) / (spread(0, 0) + spread(1, 1) - 2 * spread(0, 1)) ** 0.5
+    assert (found.auc_a, found.auc_b, found.se_a, found.se_b, found.z) == pytest.approx((*auc, spread(0, 0) ** 0.5, spread(1, 1) ** 0.5, z))
+
+
 def test_arms_split_and_compare(spark):
     ids = spark.range(20000).selectExpr("CAST(id AS string) AS loan_id")
     assert 0.09 < MO.assign_arm(ids).where("arm = 'CHALLENGER'").count() / 20000 < 0.11
