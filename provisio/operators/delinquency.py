@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provisio.functions.exprs import date_lit, end_of_day_ntz
+from provisio.functions.exprs import date_lit, end_of_day_ntz, latest_value
+from provisio.sources.tables import gather_loans, payments_once
 
 DEFAULT_DPD = 90
 WINDOW_MONTHS = 12
@@ -70,20 +71,20 @@ def observation_panel(loans: DataFrame, payments: DataFrame, dates: list[dt.date
     """What was known of each loan at several month ends, and whether it defaulted in the 12 months after.
 
     A payment is known once its day and its load have passed.  Loans in default on the day are left out.  Each payment
-    counts for the dates it bears on, and these copies merge before they are shuffled.
+    counts for the dates it bears on, and these copies merge by loan before they are shuffled.
     """
-    day_end = lambda date: F.date_add(date, 1).cast("timestamp_ntz")
     paid, dpd = F.col("payment_date"), F.col("days_past_due")
-    loaded = F.col("loaded_at")
     after = lambda date, months: F.date_add(F.last_day(F.add_months(date, months)), 1).cast("timestamp_ntz")
-    bears_on = F.filter(F.array(*map(date_lit, dates)), lambda d: paid < after(d, 12))
-    rows = payments.dropDuplicates(["payment_id"]).withColumn("observation_date", F.explode(bears_on))
-    date = F.col("observation_date")
-    past = paid < day_end(date)
-    known = past & (loaded < F.concat(F.date_add(date, 1).cast("string"), F.lit(" 00:00:00+00:00")).cast("timestamp"))
-    found = rows.groupBy("observation_date", "loan_id").agg(
-        F.count_if(known).alias("n_payments"), F.max(F.when(known, F.struct(paid, dpd)))["days_past_due"].alias("last_dpd"),
-        F.max(F.when(known & (paid >= after(date, -12)), dpd)).alias("max_dpd_12m"),
+    bounds = F.array(*(F.struct(
+        date_lit(d).alias("date"), end_of_day_ntz(d).alias("end"), F.lit(f"{d + dt.timedelta(days=1)} 00:00:00+00:00").cast("timestamp").alias("closing"),
+        after(date_lit(d), -WINDOW_MONTHS).alias("recent"), after(date_lit(d), WINDOW_MONTHS).alias("outcome")) for d in dates))
+    rows = gather_loans(payments_once(payments.select("payment_id", "loan_id", paid, dpd, "loaded_at")))
+    rows = rows.withColumn("at", F.explode(F.filter(bounds, lambda b: paid < b["outcome"])))
+    past = paid < F.col("at.end")
+    known = past & (F.col("loaded_at") < F.col("at.closing"))
+    found = rows.groupBy(F.col("at.date").alias("observation_date"), "loan_id").agg(
+        F.count_if(known).alias("n_payments"), latest_value(F.when(known, paid), dpd).alias("last_dpd"),
+        F.max(F.when(known & (paid >= F.col("at.recent")), dpd)).alias("max_dpd_12m"),
         F.max(F.when(~past, (F.coalesce(dpd, F.lit(0)) >= DEFAULT_DPD).cast("int"))).alias("default_12m"))
     in_default = F.greatest("last_dpd", "max_dpd_12m") >= DEFAULT_DPD
     return found.where((F.col("n_payments") > 0) & ~F.coalesce(in_default, F.lit(False))).join(loans, "loan_id")

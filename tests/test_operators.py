@@ -205,3 +205,25 @@ def test_payments_of_several_dates_are_aggregated_in_one_pass(spark, sf0001):
         alone = FE.payment_aggregate(payments, date)
         part = together.where(F.col("as_of") == F.lit(date)).select(alone.columns)
         assert sorted(map(rounded, part.collect()), key=str) == sorted(map(rounded, alone.collect()), key=str)
+
+
+def test_payments_merge_by_loan_without_sorting_their_copies(spark, sf0001):
+    from provisio.operators import delinquency
+
+    payments = spark.read.parquet(f"{sf0001}/payment_history.parquet")
+    loans = spark.read.parquet(f"{sf0001}/loan_book.parquet").select("loan_id", "credit_score")
+    dates = [dt.date(2024, 2, 29), dt.date(2024, 6, 30)]
+    for found in (delinquency.observation_panel(loans, payments, dates),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortAggregate") == plan.count("SortAggregate(key=[payment_id") > 0
+        assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_latest_value_takes_the_highest_at_the_latest_microsecond(spark):
+    from provisio.functions.exprs import latest_value
+
+    at = lambda second, micro: dt.datetime(2025, 3, 9, 2, 30, second, micro)
+    rows = [("a", at(1, 1), 9), ("a", at(1, 2), -5), ("a", at(1, 2), None), ("a", at(1, 2), -7), ("b", at(1, 0), 2 ** 31 - 1), ("b", at(1, 1), None),
+            ("c", dt.datetime(1960, 1, 1, 0, 0, 1), 3), ("c", dt.datetime(1960, 1, 1), 2 ** 31 - 1), ("d", None, 4)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int")
+    assert dict(map(tuple, df.groupBy("k").agg(latest_value(F.col("t"), F.col("v"))).collect())) == {"a": -5, "b": None, "c": 3, "d": None}
