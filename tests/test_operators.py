@@ -214,7 +214,8 @@ def test_payments_merge_by_loan_without_sorting_their_copies(spark, sf0001):
     payments = spark.read.parquet(f"{sf0001}/payment_history.parquet")
     loans = spark.read.parquet(f"{sf0001}/loan_book.parquet").select("loan_id", "credit_score")
     dates = [dt.date(2024, 2, 29), dt.date(2024, 6, 30)]
-    for found in (FE.payment_aggregates(payments, dates), delinquency.observation_panel(loans, payments, dates)):
+    for found in (FE.payment_aggregate(payments, dates[0]), FE.payment_aggregates(payments, dates),
+                  delinquency.observation_panel(loans, payments, dates)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("SortAggregate") == plan.count("SortAggregate(key=[payment_id") > 0
         assert "REBALANCE_PARTITIONS_BY_COL" in plan
