@@ -229,3 +229,12 @@ def test_latest_value_takes_the_highest_at_the_latest_microsecond(spark):
             ("c", dt.datetime(1960, 1, 1, 0, 0, 1), 3), ("c", dt.datetime(1960, 1, 1), 2 ** 31 - 1), ("d", None, 4)]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int")
     assert dict(map(tuple, df.groupBy("k").agg(latest_value(F.col("t"), F.col("v"))).collect())) == {"a": -5, "b": None, "c": 3, "d": None}
+
+
+def test_loans_meet_their_payment_statistics_in_one_join(spark, sf0001):
+    from provisio.operators import features as FE
+
+    loans, payments = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("loan_book", "payment_history"))
+    statistics = FE.payment_aggregate(payments, dt.date(2025, 6, 30))
+    for found in (FE.ledger_snapshot(loans, statistics, dt.date(2025, 6, 30)), FE.model_dataset(loans, statistics)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
