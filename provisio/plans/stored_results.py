@@ -31,7 +31,9 @@ def latest_runs(results: DataFrame, monthly: bool = False) -> DataFrame:
     if monthly:
         runs = runs.withColumn("last", F.max("calculation_date").over(Window.partitionBy("month"))).where(
             "calculation_date = last").drop("last")
-    return results.join(runs, ["calculation_date", "calculated_at"]).dropDuplicates(["loan_id", "calculation_date"])
+    # Few rows are repeats, so they move before they are sorted, not after.
+    key = ["loan_id", "calculation_date"]
+    return results.join(runs, ["calculation_date", "calculated_at"]).repartition(*key).dropDuplicates(key)
 
 
 def _results(spark: SparkSession, base: str) -> DataFrame:
