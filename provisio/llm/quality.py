@@ -189,7 +189,8 @@ def fit_quality(texts: list[str], good: np.ndarray) -> tuple[np.ndarray, float,
                 row = np.repeat(np.arange(len(size), dtype=np.int64), size)
                 key, n = np.unique((row << HASH_BITS) + found[:edges[-1]].astype(np.int64), return_counts=True)
                 row = key >> HASH_BITS
-                features.append((row, key & ((1 << HASH_BITS) - 1), n / size[row]))
+                feature = (key & ((1 << HASH_BITS) - 1)).astype(np.int32)
+                features.append((row.astype(np.uint8), feature, n / size[row]))
             blocks.append((features, good[block]))
     balance = np.array([0.5 / max((1 - good)[~held].mean(), 1e-9), 0.5 / max(good[~held].mean(), 1e-9)])
     for _ in range(EPOCHS):
@@ -218,16 +219,24 @@ def fit_quality(texts: list[str], good: np.ndarray) -> tuple[np.ndarray, float,
 def train_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float] | None:
     """Fits on at most TRAINING_DOCUMENTS labelled documents of at most TRAINING_CHARACTERS, the same ones in every run.
 
-    Of several texts under one id the smallest trains.
+    Of several texts under one id the smallest trains.  The fit runs in one task, so only the model reaches the driver.
     """
     chosen = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_DOCUMENTS)
     texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
     so_far = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(W.orderBy(F.xxhash64("doc_id"), "doc_id"))
     texts = texts.withColumn("so_far", so_far).where(F.col("so_far") <= TRAINING_CHARACTERS).drop("so_far")
-    rows = texts.join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"] or "", r["quality"]))
-    return fit_quality([r["text"] or "" for r in rows], np.array([r["quality"] for r in rows]))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        ids, found, quality = (rows[c].to_pylist() for c in ("doc_id", "text", "quality"))
+        order = sorted(range(len(ids)), key=lambda i: (zlib.crc32(str(ids[i]).encode()), found[i] or "", quality[i]))
+        model = fit_quality([found[i] or "" for i in order], np.array([quality[i] for i in order]))
+        models = [] if model is None else [{"weights": model[0].tobytes(), "slope": model[1], "offset": model[2]}]
+        return pa.Table.from_pylist(models, pa.schema([("weights", pa.binary()), ("slope", pa.float64()), ("offset", pa.float64())]))
+
+    labelled = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
+    models = labelled.groupBy().applyInArrow(fit, "weights binary, slope double, offset double").collect()
+    return next(((np.frombuffer(m["weights"], np.float32).reshape(-1, 3), m["slope"], m["offset"]) for m in models), None)
 
 
 def judge_quality(text: Column, model: tuple[np.ndarray, float, float] | None) -> Column:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -297,6 +298,14 @@ def test_quality_features_do_not_depend_on_the_other_texts():
             assert len(alone) == max(0, (len(text.encode()) if width == 4 else len(text.split())) - width + 1)
 
 
+def test_quality_model_is_fitted_in_a_task_not_in_the_driver(spark, sf001, monkeypatch):
+    monkeypatch.setattr(quality, "fit_quality", lambda texts, good: (np.zeros((2, 3), np.float32), float(os.getpid()), float(len(texts))))
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    weights, process, n = quality.train_quality(docs, labels)
+    assert weights.shape == (2, 3) and n == docs.join(labels.where("quality IS NOT NULL"), "doc_id").count() > 0
+    assert process != os.getpid()
+
+
 def test_quality_model_separates_labelled_documents_it_has_not_seen(spark, sf001):
     root = os.path.dirname(sf001)
     docs = spark.read.parquet(f"{root}/sf0.1/documents.parquet").select("doc_id", "text")
